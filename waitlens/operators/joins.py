@@ -1,0 +1,23 @@
+"""Join helpers for dimension lookups."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every task. Parks,
+# routes, zones and calendars are a few hundred rows; a dimension over this
+# bound joins with a shuffle instead.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def small_side(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast only after checking that it is small.
+
+    The count is a cheap job over a dimension table; above ``max_rows`` the
+    frame is returned unmarked and the planner (with adaptive execution)
+    chooses a shuffle join.
+    """
+    if dim.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(dim)
+    return dim
