@@ -10,10 +10,16 @@ state the result, not a plan.
 CLOSED = "coalesce(NOT is_open AND wait_time = 0, false)"
 WEEKDAY_ORDER = "list_position(['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'], local_weekday)"
 
-TRIMMED_CTE = """trimmed AS (
-  SELECT * FROM wait_history
-  WHERE local_date > (SELECT min(local_date) FROM wait_history)
-    AND local_date < (SELECT max(local_date) FROM wait_history))"""
+
+def trimmed_cte(source: str = "wait_history") -> str:
+    """Rows of ``source`` without its first and last local date (all parks together)."""
+    return f"""trimmed AS (
+  SELECT * FROM {source}
+  WHERE local_date > (SELECT min(local_date) FROM {source})
+    AND local_date < (SELECT max(local_date) FROM {source}))"""
+
+
+TRIMMED_CTE = trimmed_cte()
 
 COUNTS_CTE = f"""counts AS (
   SELECT ride_name, local_date, park_name,
@@ -27,7 +33,10 @@ NEVER_OPEN_CTE = f"""never_open AS (
     AND NOT EXISTS (SELECT 1 FROM trimmed o
                     WHERE o.ride_name = t.ride_name AND NOT coalesce(NOT o.is_open AND o.wait_time = 0, false)))"""
 
-CLEAN_CTE = f"""{TRIMMED_CTE},
+
+def clean_cte(source: str = "wait_history") -> str:
+    """The clean dataset of ``source`` as CTEs ``trimmed``, ``counts``, ``never_open`` and ``clean``."""
+    return f"""{trimmed_cte(source)},
 {COUNTS_CTE},
 {NEVER_OPEN_CTE},
 clean AS (
@@ -38,6 +47,9 @@ clean AS (
     AND NOT EXISTS (SELECT 1 FROM never_open n
                     WHERE n.ride_name = t.ride_name AND n.park_name = t.park_name))"""
 
+
+CLEAN_CTE = clean_cte()
+
 DATA_DATE_RANGE_SQL = """
 SELECT min(local_date) AS min_local_date, max(local_date) AS max_local_date,
        min(last_update) AS min_last_update, max(last_update) AS max_last_update
