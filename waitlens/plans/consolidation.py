@@ -29,7 +29,7 @@ from waitlens.operators.closures import clean_dataset
 from waitlens.operators.waits import wait_stats
 from waitlens.schemas import HISTORY_COLUMNS, OBSERVATION_COLUMNS
 from waitlens.session import ensure_utc, new_work_dir
-from waitlens.sources import read_table
+from waitlens.sources import read_table, table_exists
 from waitlens.sources.sinks import overwrite_partitions
 
 UTC_DATE = "utc_date"
@@ -219,16 +219,6 @@ def _with_utc_date(df: DataFrame) -> DataFrame:
     return df.withColumn(UTC_DATE, F.to_date("last_update"))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception as exc:  # a missing table is the only expected failure
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return False
-        raise
-
-
 def append_observations(spark: SparkSession, store_path: str, observations: DataFrame) -> list:
     """Append the unseen typed observations to the store; return the UTC dates touched.
 
@@ -240,7 +230,7 @@ def append_observations(spark: SparkSession, store_path: str, observations: Data
     dates = [r[0] for r in batch.select(UTC_DATE).distinct().collect()]
     if not dates:
         return []
-    if _exists(spark, store_path):
+    if table_exists(spark, store_path):
         existing = spark.read.parquet(store_path).filter(F.col(UTC_DATE).isin(dates))
         batch = batch.join(existing, history.null_safe_match(batch, existing, OBSERVATION_COLUMNS), "left_anti")
     batch.write.mode("append").partitionBy(UTC_DATE).parquet(store_path)
@@ -284,11 +274,11 @@ def replay_daily(
     Returns ``(poll_date, rows_after)``.
     """
     store, table, progress = f"{work_dir}/observations", f"{work_dir}/consolidated", f"{work_dir}/progress"
-    if not _exists(spark, table):
+    if not table_exists(spark, table):
         append_observations(spark, store, history_df)
         rebuild_consolidated(spark, store, table, zone_table)
     done = set()
-    if _exists(spark, progress):
+    if table_exists(spark, progress):
         done = {r[0] for r in spark.read.parquet(progress).select("poll_date").collect()}
     lines = raw_lines.withColumn("_poll_date", poll_date_of_file())
     poll_dates = sorted(

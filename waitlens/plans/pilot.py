@@ -74,14 +74,15 @@ def write_splits(features: DataFrame, root: str) -> None:
 MODEL_INPUTS = ["month", "day", "hour", "minute", "day_week"]
 
 
-def _encoded_features(extra_numeric: list[str]) -> list:
+def _encoded_features(numeric: list[str]) -> list:
+    """Index and one-hot encode land and ride names, then assemble them with ``numeric``."""
     indexers = StringIndexer(
         inputCols=["land_name", "ride_name"], outputCols=["_land_ix", "_ride_ix"], handleInvalid="keep"
     )
     encoder = OneHotEncoder(inputCols=["_land_ix", "_ride_ix"], outputCols=["_land_vec", "_ride_vec"],
                             handleInvalid="keep")
     assembler = VectorAssembler(
-        inputCols=["_land_vec", "_ride_vec", "_land_ix", "_ride_ix", *MODEL_INPUTS, *extra_numeric],
+        inputCols=["_land_vec", "_ride_vec", "_land_ix", "_ride_ix", *numeric],
         outputCol="features",
         handleInvalid="keep",
     )
@@ -89,8 +90,11 @@ def _encoded_features(extra_numeric: list[str]) -> list:
 
 
 def _model_frame(features: DataFrame) -> DataFrame:
-    filled = {c: F.coalesce(F.col(c), F.lit(-1)).cast("double") for c in MODEL_INPUTS}
-    return features.withColumns({f"_{c}": v for c, v in filled.items()})
+    """Time features as doubles, with -1 for a missing part."""
+    return features.withColumns({f"_{c}": F.coalesce(F.col(c), F.lit(-1)).cast("double") for c in MODEL_INPUTS})
+
+
+NUMERIC_INPUTS = [f"_{c}" for c in MODEL_INPUTS]
 
 
 def pilot_wait_regression(spark: SparkSession, source_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
@@ -103,9 +107,7 @@ def pilot_wait_regression(spark: SparkSession, source_dir: str, seed: int = SPLI
     frame = _model_frame(feats).withColumn(
         "_open", F.when(F.col("is_open"), 1.0).when(~F.col("is_open"), 0.0).otherwise(0.5)
     ).withColumn("_label", F.col("wait_time").cast("double"))
-    stages = _encoded_features(["_open"])
-    stages[-1].setInputCols(["_land_vec", "_ride_vec", "_land_ix", "_ride_ix",
-                             *[f"_{c}" for c in MODEL_INPUTS], "_open"])
+    stages = _encoded_features([*NUMERIC_INPUTS, "_open"])
     model = Pipeline(stages=[*stages, GBTRegressor(labelCol="_label", featuresCol="features", maxIter=50,
                                                    maxDepth=5, stepSize=0.1, seed=seed, maxBins=64)])
     fitted = model.fit(frame.filter(F.col("split") == "train"))
@@ -124,8 +126,7 @@ def pilot_open_classifier(spark: SparkSession, source_dir: str, seed: int = SPLI
     """
     feats = pilot_feature_split(spark, source_dir).filter(F.col("is_open").isNotNull())
     frame = _model_frame(feats).withColumn("_label", F.col("is_open").cast("double"))
-    stages = _encoded_features([])
-    stages[-1].setInputCols(["_land_vec", "_ride_vec", "_land_ix", "_ride_ix", *[f"_{c}" for c in MODEL_INPUTS]])
+    stages = _encoded_features(NUMERIC_INPUTS)
     model = Pipeline(stages=[*stages, GBTClassifier(labelCol="_label", featuresCol="features", maxIter=40,
                                                     maxDepth=4, seed=seed, maxBins=64)])
     fitted = model.fit(frame.filter(F.col("split") == "train"))
