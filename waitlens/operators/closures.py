@@ -61,26 +61,28 @@ def closed_all_day(counts: DataFrame) -> DataFrame:
     return counts.filter(F.col("ride_name").isNotNull() & (F.col("closed_count") == F.col("total_count")))
 
 
+def _name_ever_open(counts: DataFrame) -> F.Column:
+    """1 when some ride-day of this ride *name* (any park) has an open observation, else 0.
+
+    A window over the aggregated counts: a name has at most one row per park
+    and day there, so no partition grows with the number of observations.
+    """
+    any_open = (F.col("total_count") > F.col("closed_count")).cast("int")
+    return F.max(any_open).over(Window.partitionBy("ride_name"))
+
+
 def never_open_rides(counts: DataFrame) -> DataFrame:
     """(ride_name, park_name) pairs closed in that park whose name is never open in any park.
 
     Names match exactly; a name open in one park and closed in another is not
-    reported. Works on the per-ride-day counts, so the window below runs over
-    distinct (ride, park) pairs only.
+    reported.
     """
-    pairs = (
-        counts.filter(F.col("ride_name").isNotNull())
-        .groupBy("ride_name", "park_name")
-        .agg(
-            (F.sum("closed_count") > 0).alias("_any_closed"),
-            (F.sum(F.col("total_count") - F.col("closed_count")) > 0).alias("_any_open"),
-        )
-    )
-    name_open = F.max(F.col("_any_open").cast("int")).over(Window.partitionBy("ride_name"))
+    named = counts.filter(F.col("ride_name").isNotNull())
     return (
-        pairs.withColumn("_name_open", name_open)
-        .filter(F.col("_any_closed") & (F.col("_name_open") == 0))
+        named.withColumn("_name_open", _name_ever_open(named))
+        .filter((F.col("_name_open") == 0) & (F.col("closed_count") > 0))
         .select("ride_name", "park_name")
+        .distinct()
     )
 
 
@@ -98,14 +100,17 @@ def drop_never_open(df: DataFrame, never_open: DataFrame) -> DataFrame:
 def removed_ride_days(counts: DataFrame) -> DataFrame:
     """Ride-days the clean dataset drops: closed all day, or of a never-open ride in that park.
 
-    Both removals are expressed on the aggregated counts so the fact rows need
-    a single anti-join.
+    Both rules read one reference to the counts, so the fact rows are
+    aggregated once and need a single anti-join. (Every ride-day of a
+    never-open name is also closed all day; the second rule is kept so the
+    definition reads as stated.)
     """
-    never_open = never_open_rides(counts).withColumn("_never_open", F.lit(True))
     named = counts.filter(F.col("ride_name").isNotNull())
+    all_closed = F.col("closed_count") == F.col("total_count")
+    never_open = (F.col("_name_open") == 0) & (F.col("closed_count") > 0)
     return (
-        named.join(never_open, ["ride_name", "park_name"], "left")
-        .filter((F.col("closed_count") == F.col("total_count")) | F.col("_never_open").isNotNull())
+        named.withColumn("_name_open", _name_ever_open(named))
+        .filter(all_closed | never_open)
         .select(*RIDE_DAY)
     )
 

@@ -83,3 +83,33 @@ def ride_peak_hour(ride_hour_stats: DataFrame, measure: str) -> DataFrame:
 def weekday_mean_of_peaks(peaks: DataFrame, measure: str) -> DataFrame:
     """Unweighted mean of ``measure`` over the rides peaking on each (park, weekday)."""
     return peaks.groupBy("park_name", "local_weekday").agg(F.avg(measure).alias(measure))
+
+
+def park_summary(clean: DataFrame) -> DataFrame:
+    """Per park: mean and longest wait plus the peak weekday, date and hour by mean wait."""
+    base = clean.groupBy("park_name", "local_date", "local_hour", "local_weekday").agg(
+        F.sum("wait_time").alias("_sum"), F.count(F.lit(1)).alias("_n"), F.max("wait_time").alias("_max")
+    )
+    levels = base.groupingSets(
+        [["park_name"], ["park_name", "local_weekday"], ["park_name", "local_date"], ["park_name", "local_hour"]],
+        "park_name", "local_weekday", "local_date", "local_hour",
+    ).agg(
+        (F.sum("_sum") / F.sum("_n")).alias("_avg"),
+        F.max("_max").alias("_max"),
+        F.grouping_id().alias("_level"),
+    )
+    # grouping_id bits follow the column list: weekday, date, hour (1 = rolled up).
+    park_level, weekday_level, date_level, hour_level = 0b111, 0b011, 0b101, 0b110
+    level = F.col("_level")
+
+    def peak(value: str, lvl: int, tie: Column) -> Column:
+        key = F.when(level == lvl, F.struct(F.col("_avg"), tie))
+        return F.max_by(F.col(value), key)
+
+    return levels.groupBy("park_name").agg(
+        F.max(F.when(level == park_level, F.col("_avg"))).alias("avg_wait_time"),
+        F.max(F.when(level == park_level, F.col("_max"))).alias("max_wait_time"),
+        peak("local_weekday", weekday_level, -weekday_ordinal("local_weekday")).alias("peak_weekday"),
+        peak("local_date", date_level, -F.unix_date("local_date")).alias("peak_date"),
+        peak("local_hour", hour_level, -F.col("local_hour")).alias("peak_hour"),
+    )

@@ -261,18 +261,12 @@ def top_ride_peak_hours(spark: SparkSession, source_dir: str, k: int = 20) -> Da
 def park_wait_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """One dashboard row per park: mean and longest wait, busiest weekday, date and hour.
 
-    Every input is a per-park table, so the joins run on a handful of rows.
+    The clean rows are aggregated once to (park, date, hour, weekday) sums,
+    counts and maxima; grouping sets then roll that small table up to the
+    park, weekday, date and hour levels, and ``max_by`` picks each peak (ties
+    to the earliest weekday, date or hour). One pass over the facts, no joins.
     """
-    clean = clean_history(spark, source_dir)
-    stats = waits.wait_stats(clean, ["park_name"])
-    weekday = waits.park_peak_weekday(waits.wait_stats(clean, ["park_name", "local_weekday"]), "avg_wait_time")
-    date = waits.park_peak_date(waits.wait_stats(clean, ["park_name", "local_date"], with_max=False))
-    hour = waits.park_peak_hour(waits.wait_stats(clean, ["park_name", "local_hour"]), "avg_wait_time")
-    return (
-        stats.join(weekday.select("park_name", F.col("local_weekday").alias("peak_weekday")), "park_name", "left")
-        .join(date.select("park_name", F.col("local_date").alias("peak_date")), "park_name", "left")
-        .join(hour.select("park_name", F.col("local_hour").alias("peak_hour")), "park_name", "left")
-    )
+    return waits.park_summary(clean_history(spark, source_dir))
 
 
 def ride_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:

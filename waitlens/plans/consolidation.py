@@ -28,7 +28,7 @@ from waitlens.operators.joins import small_side
 from waitlens.operators.closures import clean_dataset
 from waitlens.operators.waits import wait_stats
 from waitlens.schemas import HISTORY_COLUMNS, OBSERVATION_COLUMNS
-from waitlens.session import ensure_utc, new_work_dir
+from waitlens.session import checkpoint_root, ensure_utc, new_work_dir
 from waitlens.sources import read_table, table_exists
 from waitlens.sources.sinks import overwrite_partitions
 
@@ -96,8 +96,16 @@ def write_consolidated(df: DataFrame, path: str) -> None:
 
 
 def raw_to_park_wait_stats(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Flagship end to end: consolidate new lines, clean, mean and longest wait per park."""
-    return wait_stats(clean_dataset(consolidate_wait_history(spark, source_dir)), ["park_name"])
+    """Flagship end to end: consolidate new lines, clean, mean and longest wait per park.
+
+    The consolidated table is written once to the shared checkpoint folder
+    before it is analysed, because the analysis reads it three times (edge-day
+    bounds, ride-day counts, the rows themselves) and the consolidation is the
+    expensive part. This is the production order: consolidate, then report.
+    """
+    checkpoint_root(spark)
+    consolidated = consolidate_wait_history(spark, source_dir).checkpoint(eager=True)
+    return wait_stats(clean_dataset(consolidated), ["park_name"])
 
 
 def consolidation_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
