@@ -299,7 +299,7 @@ def approx_distinct_rides_per_park_day(spark: SparkSession, source_dir: str, rsd
     )
 
 
-def approx_ride_wait_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_ride_wait_quantiles(spark: SparkSession, source_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate median and 90th percentile wait per ride of the clean data.
 
     Uses mergeable quantile summaries, so each task summarises its rows and
