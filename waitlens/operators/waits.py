@@ -113,3 +113,13 @@ def park_summary(clean: DataFrame) -> DataFrame:
         peak("local_date", date_level, -F.unix_date("local_date")).alias("peak_date"),
         peak("local_hour", hour_level, -F.col("local_hour")).alias("peak_hour"),
     )
+
+
+def sort_by_weekday(df: DataFrame, col: str = "local_weekday") -> DataFrame:
+    """Order Monday to Sunday, then by park (for charts and exports)."""
+    return df.orderBy(weekday_first(col), asc("park_name"))
+
+
+def sort_by_date(df: DataFrame, col: str = "local_date", per_park: bool = False) -> DataFrame:
+    """Order by date, or by park and then date."""
+    return df.orderBy(*([asc("park_name")] if per_park else []), asc(col))
