@@ -62,6 +62,12 @@ def usable_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return good
 
 
+def invalid_park_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone-table rows the consolidation cannot use: unknown IANA zone or missing park."""
+    _, bad = zones.validate_zones(read_table(spark, source_dir, "park_zones"))
+    return bad
+
+
 def _inputs(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     ensure_utc(spark)
     return (
