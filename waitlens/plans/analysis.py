@@ -24,15 +24,18 @@ DESCRIBED_COLUMNS = ["land_id", "ride_id", "wait_time", "local_hour", "local_min
 
 
 def history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The consolidated history as landed (session time zone set to UTC)."""
     ensure_utc(spark)
     return read_table(spark, source_dir, "wait_history")
 
 
 def trimmed_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history without its first and last local date (incomplete days)."""
     return closures.trim_edge_days(history(spark, source_dir))
 
 
 def clean_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The clean dataset every wait statistic reads."""
     return closures.clean_dataset(history(spark, source_dir))
 
 
@@ -144,14 +147,17 @@ def park_wait_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def park_weekday_wait_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and longest wait per park and local weekday of the clean data."""
     return waits.wait_stats(clean_history(spark, source_dir), ["park_name", "local_weekday"])
 
 
 def ride_wait_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and longest wait per ride name in each park (a NULL name is one group)."""
     return waits.wait_stats(clean_history(spark, source_dir), ["park_name", "ride_name"])
 
 
 def ride_weekday_wait_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and longest wait per ride and local weekday of the clean data."""
     return waits.wait_stats(clean_history(spark, source_dir), ["park_name", "ride_name", "local_weekday"])
 
 
@@ -161,53 +167,64 @@ def park_daily_avg_wait(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def park_hour_wait_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour-of-day wait profile per park: mean and longest wait per local hour."""
     return waits.wait_stats(clean_history(spark, source_dir), ["park_name", "local_hour"])
 
 
 def ride_hour_wait_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hour-of-day wait profile per ride: mean and longest wait per local hour."""
     return waits.wait_stats(clean_history(spark, source_dir), ["park_name", "ride_name", "local_hour"])
 
 
 # ---- peaks -----------------------------------------------------------------------
 
 def park_peak_weekday_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per park, the weekday with the highest mean wait (ties to the earliest weekday)."""
     return waits.park_peak_weekday(park_weekday_wait_stats(spark, source_dir), "avg_wait_time")
 
 
 def park_peak_weekday_max(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per park, the weekday with the longest wait (ties to the earliest weekday)."""
     return waits.park_peak_weekday(park_weekday_wait_stats(spark, source_dir), "max_wait_time")
 
 
 def ride_peak_weekday_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ride in each park, the weekday with the highest mean wait."""
     peaks = waits.ride_peak_weekday(ride_weekday_wait_stats(spark, source_dir), "avg_wait_time")
     return peaks.select("park_name", "ride_name", "local_weekday", "avg_wait_time")
 
 
 def ride_peak_weekday_max(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ride in each park, the weekday with the longest wait."""
     peaks = waits.ride_peak_weekday(ride_weekday_wait_stats(spark, source_dir), "max_wait_time")
     return peaks.select("park_name", "ride_name", "local_weekday", "max_wait_time")
 
 
 def park_peak_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per park, the busiest local date by mean wait (ties to the earliest date)."""
     return waits.park_peak_date(park_daily_avg_wait(spark, source_dir))
 
 
 def park_peak_hour_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per park, the hour of day with the highest mean wait (ties to the smallest hour)."""
     peaks = waits.park_peak_hour(park_hour_wait_stats(spark, source_dir), "avg_wait_time")
     return peaks.select("park_name", "local_hour", "avg_wait_time")
 
 
 def park_peak_hour_max(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per park, the hour of day with the longest wait (ties to the smallest hour)."""
     peaks = waits.park_peak_hour(park_hour_wait_stats(spark, source_dir), "max_wait_time")
     return peaks.select("park_name", "local_hour", "max_wait_time")
 
 
 def ride_peak_hour_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ride name across parks, the park and hour with the highest mean wait."""
     peaks = waits.ride_peak_hour(ride_hour_wait_stats(spark, source_dir), "avg_wait_time")
     return peaks.select("park_name", "ride_name", "local_hour", "avg_wait_time")
 
 
 def ride_peak_hour_max(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ride name across parks, the park and hour with the longest wait."""
     peaks = waits.ride_peak_hour(ride_hour_wait_stats(spark, source_dir), "max_wait_time")
     return peaks.select("park_name", "ride_name", "local_hour", "max_wait_time")
 
@@ -225,23 +242,28 @@ def weekday_mean_peak_max(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- single-row extremes and ranked lists ----------------------------------------
 
 def park_lowest_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The park with the lowest mean wait (ties to the smallest name); no row without data."""
     return waits.first_row(park_wait_stats(spark, source_dir), [asc("avg_wait_time"), asc("park_name")])
 
 
 def park_highest_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The park with the highest mean wait (ties to the smallest name)."""
     return waits.first_row(park_wait_stats(spark, source_dir), [desc("avg_wait_time"), asc("park_name")])
 
 
 def park_highest_max(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The park with the longest single wait (ties to the smallest name)."""
     return waits.first_row(park_wait_stats(spark, source_dir), [desc("max_wait_time"), asc("park_name")])
 
 
 def ride_highest_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ride with the highest mean wait (ties by park, then ride name)."""
     order = [desc("avg_wait_time"), asc("park_name"), asc("ride_name")]
     return waits.first_row(ride_wait_stats(spark, source_dir), order)
 
 
 def ride_highest_max(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ride with the longest single wait (ties by park, then ride name)."""
     order = [desc("max_wait_time"), asc("park_name"), asc("ride_name")]
     return waits.first_row(ride_wait_stats(spark, source_dir), order)
 

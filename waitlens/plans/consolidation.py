@@ -58,6 +58,7 @@ def consolidate(typed_lines: DataFrame, history_df: DataFrame, zone_table: DataF
 
 
 def usable_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The zone table without rows whose zone is unknown or whose park is missing."""
     good, _ = zones.validate_zones(read_table(spark, source_dir, "park_zones"))
     return good
 
