@@ -28,6 +28,8 @@ def build_session(
 
     Adaptive execution stays on so Spark sizes broadcasts and shuffle
     partitions from runtime statistics and splits skewed join partitions.
+    Streaming state (seen responses, hourly aggregates) lives in RocksDB, on
+    local disk and in the checkpoint, not in the JVM heap.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -40,6 +42,10 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
