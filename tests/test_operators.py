@@ -53,6 +53,7 @@ def test_instant_layouts(spark):
 
 
 def test_type_poll_lines_drops_headers_and_keeps_text(spark):
+    # Made-up collector lines for the test: a repeated header and N/A markers.
     raw = spark.createDataFrame(
         [
             ("f", 2, "16", " Dragon Row ", "7", "Falcon", "True", "35.0", "2026-04-07T23:55:23.000Z", "PARK"),
@@ -184,6 +185,7 @@ def test_peak_hour_merges_names_and_breaks_ties_by_hour(spark):
 
 
 def test_flatten_ignores_missing_lands_and_top_level_rides(spark):
+    # Made-up API bodies for the test; the last one is deliberately truncated.
     bodies = [
         '{"rides": [{"id": 1, "name": "x"}]}',
         '{"lands": [{"id": 1, "name": "L", "rides": []}, {"id": 2, "name": "M"}]}',
