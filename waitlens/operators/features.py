@@ -41,25 +41,30 @@ def exact_split(
 
     The rank is computed without a global sort in one task: rows fall into
     ``2**bucket_bits`` hash-range buckets, bucket sizes are summed into offsets
-    (a table of at most ``2**bucket_bits`` rows), and rows are numbered within
-    their bucket. Sizes come from a scalar subquery, so nothing passes through
-    the driver.
+    and the total (a table of at most ``2**bucket_bits`` rows, broadcast), and
+    rows are numbered within their bucket. Nothing passes through the driver.
     """
     num, den = holdout
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in key_cols])
     keyed = df.withColumn("_h", h).withColumn("_bucket", F.shiftright(F.col("_h"), 64 - bucket_bits))
-    n = keyed.agg(F.count(F.lit(1))).scalar()
-    n_test = _ceil_div(n, num, den)
-    n_val = _ceil_div(n - n_test, num, den)
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    ordered = Window.orderBy("_bucket")
+    n = F.sum("_size").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    offsets = (
+        sizes.select(
+            "_bucket",
+            F.coalesce(F.sum("_size").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+            n.alias("_n"),
+        )
+        .withColumn("_n_test", _ceil_div(F.col("_n"), num, den))
+        .withColumn("_n_val", _ceil_div(F.col("_n") - F.col("_n_test"), num, den))
+    )
     order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in key_cols]
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
     ranked = keyed.join(F.broadcast(offsets), "_bucket").withColumn("_pos", F.col("_offset") + within)
     split = (
-        F.when(F.col("_pos") < n_test, F.lit("test"))
-        .when(F.col("_pos") < n_test + n_val, F.lit("validation"))
+        F.when(F.col("_pos") < F.col("_n_test"), F.lit("test"))
+        .when(F.col("_pos") < F.col("_n_test") + F.col("_n_val"), F.lit("validation"))
         .otherwise(F.lit("train"))
     )
-    return ranked.withColumn(name, split).drop("_h", "_bucket", "_offset", "_pos")
+    return ranked.withColumn(name, split).drop("_h", "_bucket", "_offset", "_pos", "_n", "_n_test", "_n_val")
