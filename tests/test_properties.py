@@ -111,3 +111,28 @@ def test_pilot_open_classifier_beats_majority(spark, sf001):
     share_open = sum(r.is_open for r in rows) / len(rows)
     assert accuracy > max(share_open, 1 - share_open)
     assert all(0.0 <= r.open_probability <= 1.0 for r in rows)
+
+
+def test_keyed_history_append_twice_adds_nothing(spark, sf0001):
+    path = f"{new_work_dir(spark, 'keyed')}/keyed"
+    typed = consolidation.typed_poll_rows(spark, sf0001)
+    first = consolidation.append_keyed_history(typed, path)
+    assert first == spark.read.parquet(path).count() > 0
+    assert consolidation.append_keyed_history(typed, path) == 0
+    keys = spark.read.parquet(path).select("land_id", "ride_id", "last_update")
+    assert keys.distinct().count() == keys.count()
+
+
+def test_daily_jobs_write_their_tables_and_reports(spark, sf001):
+    from waitlens.plans import collection
+
+    work = new_work_dir(spark, "daily-jobs")
+    consolidation.run_consolidation(spark, sf001, f"{work}/history", f"{work}/reports")
+    history = spark.read.parquet(f"{work}/history")
+    assert history.count() == consolidation.consolidate_wait_history(spark, sf001).count()
+    assert "utc_date" in history.columns
+    assert spark.read.parquet(f"{work}/reports/stage_counts").count() == 6
+    collection.run_collection(spark, sf001, f"{work}/raw", f"{work}/reports")
+    raw = spark.read.parquet(f"{work}/raw")
+    assert raw.count() == collection.collect_queue_observations(spark, sf001).count()
+    assert {"park_name", "poll_date"} <= set(raw.columns)

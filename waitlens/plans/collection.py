@@ -48,6 +48,19 @@ def append_observations(observations: DataFrame, root: str) -> None:
     write_partitioned(observations.withColumn("poll_date", F.to_date("poll_time")), root, ["park_name", "poll_date"])
 
 
+def run_collection(spark: SparkSession, source_dir: str, out_root: str, reports_path: str) -> None:
+    """The hourly job: append the new observations and write the quarantine and silent-route reports.
+
+    Observations are appended under ``out_root`` partitioned by park and poll
+    date; run it on each new landing of responses.
+    """
+    observations, rejected, routes = _collect(spark, source_dir)
+    append_observations(observations, out_root)
+    reports = reports_path.rstrip("/")
+    rejected.write.mode("append").parquet(f"{reports}/quarantined_responses")
+    ingest.silent_routes(routes, observations).write.mode("overwrite").parquet(f"{reports}/silent_routes")
+
+
 def park_from_file_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each route's park slug as the collector derives it, and the park id from the url."""
     routes = read_table(spark, source_dir, "poll_routes")

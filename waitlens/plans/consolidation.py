@@ -27,9 +27,10 @@ from waitlens.operators import cleaning, history, profiling, zones
 from waitlens.operators.joins import small_side
 from waitlens.operators.closures import clean_dataset
 from waitlens.operators.waits import wait_stats
-from waitlens.schemas import HISTORY_COLUMNS, OBSERVATION_COLUMNS
+from waitlens.schemas import HISTORY_COLUMNS, OBSERVATION_COLUMNS, TYPED_POLL
 from waitlens.session import checkpoint_root, ensure_utc, new_work_dir
 from waitlens.sources import read_table, table_exists
+from waitlens.sources.files import read_optional_table
 from waitlens.sources.sinks import overwrite_partitions
 
 UTC_DATE = "utc_date"
@@ -102,6 +103,23 @@ def write_consolidated(df: DataFrame, path: str) -> None:
     overwrite_partitions(df.withColumn(UTC_DATE, F.to_date("last_update")), path, [UTC_DATE])
 
 
+def run_consolidation(spark: SparkSession, source_dir: str, table_path: str, reports_path: str) -> None:
+    """The daily job: write the consolidated history and its audit reports.
+
+    The history goes to ``table_path`` partitioned by UTC date (only the dates
+    present are replaced); ``reports_path`` receives the quarantined files, the
+    parks without a zone, the unusable zone rows and the stage counts. Input
+    files are only read.
+    """
+    write_consolidated(consolidate_wait_history(spark, source_dir), table_path)
+    reports = reports_path.rstrip("/")
+    poll_file_quarantine(spark, source_dir).filter("quarantined").write.mode("overwrite").parquet(
+        f"{reports}/quarantined_files")
+    unmapped_park_rows(spark, source_dir).write.mode("overwrite").parquet(f"{reports}/unmapped_parks")
+    invalid_park_zones(spark, source_dir).write.mode("overwrite").parquet(f"{reports}/invalid_zones")
+    consolidation_stage_counts(spark, source_dir).write.mode("overwrite").parquet(f"{reports}/stage_counts")
+
+
 def raw_to_park_wait_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship end to end: consolidate new lines, clean, mean and longest wait per park.
 
@@ -220,6 +238,23 @@ def write_keyed_history(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def append_keyed_history(typed_lines: DataFrame, keyed_path: str) -> int:
+    """Append to the keyed history at ``keyed_path`` the lines whose key it lacks.
+
+    The existing row of a key always wins; of new lines the first by file
+    name and line number is kept. Appending the same lines again adds
+    nothing. Returns the number of rows appended.
+    """
+    spark = typed_lines.sparkSession
+    checkpoint_root(spark)
+    existing = read_optional_table(spark, keyed_path, TYPED_POLL)
+    new = history.merge_history_keyed(existing, typed_lines.select(*TYPED_POLL.names)).checkpoint(eager=True)
+    n = new.count()
+    if n:
+        new.write.mode("append").parquet(keyed_path)
+    return n
+
+
 def merge_history_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Typed new lines to append to the history: keys already present are skipped, first line per key wins."""
     ensure_utc(spark)
