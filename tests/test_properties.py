@@ -136,3 +136,30 @@ def test_daily_jobs_write_their_tables_and_reports(spark, sf001):
     raw = spark.read.parquet(f"{work}/raw")
     assert raw.count() == collection.collect_queue_observations(spark, sf001).count()
     assert {"park_name", "poll_date"} <= set(raw.columns)
+
+
+def test_dimension_exports(spark, sf001):
+    import json
+    from pathlib import Path
+
+    from waitlens.plans import dimensions
+
+    out = new_work_dir(spark, "dimensions")
+    dimensions.export_dimensions(spark, sf001, out)
+
+    def one_object(name):
+        files = [p for p in Path(out, name).glob("part-*") if p.stat().st_size]
+        assert len(files) == 1
+        return json.loads(files[0].read_text(encoding="utf-8"))
+
+    holidays = one_object("holidays")
+    assert list(holidays) == sorted(holidays)
+    for dates in holidays.values():
+        assert list(dates) == sorted(dates) and all(d.startswith("2026-") for d in dates)
+    assert len(holidays) == dimensions.build_holiday_calendar(spark, sf001).count()
+    routes = one_object("poll_routes")
+    assert all(v.startswith("database_") and v.endswith(".json") for v in routes.values())
+    ids = one_object("park_id_map")
+    assert list(ids) == sorted(ids)
+    catalog = spark.read.option("header", "true").csv(f"{out}/park_catalog")
+    assert catalog.count() == dimensions.build_park_catalog(spark, sf001).count()

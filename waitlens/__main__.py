@@ -1,12 +1,18 @@
-"""Command line: list the reporting jobs, or run one into Parquet or CSV.
+"""Command line: list and run the reporting jobs, and run the operational jobs.
 
     python -m waitlens list
     python -m waitlens run park_wait_stats --source DIR --out DIR [--format csv] [--master local[*]]
+    python -m waitlens consolidate --source DIR --table DIR --reports DIR
+    python -m waitlens collect --source DIR --out DIR --reports DIR
+    python -m waitlens closure-reports --source DIR --out DIR [--run-date YYYY-MM-DD]
+    python -m waitlens export-dimensions --source DIR --out DIR [--year 2026]
+    python -m waitlens pilot-splits --source DIR --out DIR
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 from collections.abc import Callable
@@ -43,6 +49,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="output folder (replaced)")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     run.add_argument("--master", default=None, help="Spark master; omit inside spark-submit")
+    for name, outputs in OPERATIONS.items():
+        op = sub.add_parser(name)
+        op.add_argument("--source", required=True)
+        for out in outputs:
+            op.add_argument(f"--{out}", required=True)
+        op.add_argument("--master", default=None)
+        if name == "closure-reports":
+            op.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
+        if name == "export-dimensions":
+            op.add_argument("--year", type=int, default=dimensions.HOLIDAY_YEAR)
     args = parser.parse_args(argv)
 
     jobs = reporting_jobs()
@@ -51,6 +67,10 @@ def main(argv: list[str] | None = None) -> int:
             doc = (inspect.getdoc(fn) or "").splitlines()
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
+    if args.command in OPERATIONS:
+        spark = build_session(args.master) if args.master else build_session_from_submit()
+        run_operation(spark, args)
+        return 0
     if args.job not in jobs:
         print(f"unknown job {args.job!r}; see `python -m waitlens list`", file=sys.stderr)
         return 2
@@ -63,6 +83,28 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+OPERATIONS = {
+    "consolidate": ["table", "reports"],
+    "collect": ["out", "reports"],
+    "closure-reports": ["out"],
+    "export-dimensions": ["out"],
+    "pilot-splits": ["out"],
+}
+
+
+def run_operation(spark, args) -> None:
+    if args.command == "consolidate":
+        consolidation.run_consolidation(spark, args.source, args.table, args.reports)
+    elif args.command == "collect":
+        collection.run_collection(spark, args.source, args.out, args.reports)
+    elif args.command == "closure-reports":
+        analysis.save_closure_reports(analysis.history(spark, args.source), args.out, args.run_date)
+    elif args.command == "export-dimensions":
+        dimensions.export_dimensions(spark, args.source, args.out, args.year)
+    elif args.command == "pilot-splits":
+        pilot.write_splits(pilot.pilot_feature_split(spark, args.source), args.out)
+
+
 def build_session_from_submit():
     """The session configured by spark-submit (master and resources come from it)."""
     from pyspark.sql import SparkSession
