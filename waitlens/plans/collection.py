@@ -45,7 +45,8 @@ def silent_poll_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def append_observations(observations: DataFrame, root: str) -> None:
     """Append raw observations to a folder partitioned by park and UTC poll date."""
-    write_partitioned(observations.withColumn("poll_date", F.to_date("poll_time")), root, ["park_name", "poll_date"])
+    dated = observations.withColumn("poll_date", F.to_date("poll_time"))
+    write_partitioned(dated, root, ["park_name", "poll_date"], "append", ("poll_time",))
 
 
 def run_collection(spark: SparkSession, source_dir: str, out_root: str, reports_path: str) -> None:

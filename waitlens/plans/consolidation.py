@@ -31,10 +31,12 @@ from waitlens.schemas import HISTORY_COLUMNS, OBSERVATION_COLUMNS, TYPED_POLL
 from waitlens.session import checkpoint_root, ensure_utc, new_work_dir
 from waitlens.sources import read_table, table_exists
 from waitlens.sources.files import read_optional_table
-from waitlens.sources.sinks import overwrite_partitions
+from waitlens.sources.sinks import overwrite_partitions, write_partitioned
 
 UTC_DATE = "utc_date"
 HEADER_TEXT = "last_update"
+# Columns that order rows within a UTC date when writing, so a busy date spans several files.
+WITHIN_DATE = ("park_name", "last_update")
 
 
 # ---- building blocks -----------------------------------------------------------
@@ -100,7 +102,7 @@ def write_consolidated(df: DataFrame, path: str) -> None:
     Only the dates present in ``df`` are replaced, so a rerun on the same
     inputs leaves the table unchanged and other dates are never touched.
     """
-    overwrite_partitions(df.withColumn(UTC_DATE, F.to_date("last_update")), path, [UTC_DATE])
+    overwrite_partitions(df.withColumn(UTC_DATE, F.to_date("last_update")), path, [UTC_DATE], WITHIN_DATE)
 
 
 def run_consolidation(spark: SparkSession, source_dir: str, table_path: str, reports_path: str) -> None:
@@ -283,7 +285,7 @@ def append_observations(spark: SparkSession, store_path: str, observations: Data
     if table_exists(spark, store_path):
         existing = spark.read.parquet(store_path).filter(F.col(UTC_DATE).isin(dates))
         batch = batch.join(existing, history.null_safe_match(batch, existing, OBSERVATION_COLUMNS), "left_anti")
-    batch.write.mode("append").partitionBy(UTC_DATE).parquet(store_path)
+    write_partitioned(batch, store_path, [UTC_DATE], "append", WITHIN_DATE)
     return dates
 
 
@@ -296,7 +298,7 @@ def rebuild_consolidated(spark: SparkSession, store_path: str, table_path: str,
             return
         store = store.filter(F.col(UTC_DATE).isin(dates))
     rebuilt = consolidate_observations(store, zone_table)
-    overwrite_partitions(rebuilt, table_path, [UTC_DATE])
+    overwrite_partitions(rebuilt, table_path, [UTC_DATE], WITHIN_DATE)
 
 
 def read_consolidated(spark: SparkSession, table_path: str) -> DataFrame:
