@@ -127,6 +127,29 @@ unseen AS (
 SELECT * FROM unseen
 QUALIFY row_number() OVER (PARTITION BY land_id, ride_id, last_update ORDER BY source_file, line_no) = 1"""
 
+# Replay: after the run of poll date d the table holds the consolidation of the history plus
+# every line whose file is dated d or earlier (lines of undated files come last).
+DAILY_REPLAY_CONSOLIDATION_SQL = f"""
+WITH {TYPED_CTE},
+dated AS (
+  SELECT *, CAST(try_strptime(regexp_extract(source_file, '_([0-9]{{8}})\\.csv$', 1), '%Y%m%d') AS DATE)
+              AS poll_date
+  FROM typed WHERE last_update IS NOT NULL),
+runs AS (SELECT DISTINCT poll_date FROM dated),
+merged AS (
+  SELECT DISTINCT * FROM (
+    SELECT r.poll_date AS run, {', '.join('d.' + c for c in OBS.split(', '))}
+    FROM runs r JOIN dated d ON d.poll_date <= r.poll_date OR r.poll_date IS NULL
+    UNION ALL
+    SELECT r.poll_date AS run, {OBS} FROM runs r, wait_history)),
+snap AS (
+  SELECT * FROM merged WHERE park_name IS NOT NULL AND last_update IS NOT NULL
+  QUALIFY bool_or(NOT {CLOSED}) OVER (PARTITION BY run, last_update, park_name)),
+lands AS (SELECT * FROM snap WHERE NOT coalesce(suffix(land_name, '(Closed)'), false))
+SELECT l.run AS poll_date, count(*) AS rows_after
+FROM lands l JOIN park_zones z ON lower(l.park_name) = z.park_name
+GROUP BY l.run"""
+
 # Job name -> reference SQL.
 CONSOLIDATION_SQL = {
     "typed_poll_rows": TYPED_POLL_ROWS_SQL,
@@ -139,4 +162,5 @@ CONSOLIDATION_SQL = {
     "conflicting_readings": CONFLICTING_READINGS_SQL,
     "keyed_history_append": KEYED_HISTORY_APPEND_SQL,
     "merge_history_keyed": MERGE_HISTORY_KEYED_SQL,
+    "daily_replay_consolidation": DAILY_REPLAY_CONSOLIDATION_SQL,
 }
