@@ -4,16 +4,16 @@ The pilot collector records the poll's wall-clock time (``fecha``, park-local,
 no zone) and each ride's reading with its UTC update time. The feature job
 de-duplicates polls, keeps one year of poll time, drops a retired land, turns
 both times into date parts and splits rows into train, validation and test.
-The models are Spark MLlib pipelines trained on the train split only.
+The models are Spark MLlib random forests trained on the train split only.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,16 +100,17 @@ NUMERIC_INPUTS = [f"_{c}" for c in MODEL_INPUTS]
 def pilot_wait_regression(spark: SparkSession, source_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Predict the wait of each test row from ride, operating flag and time features.
 
-    A gradient-boosted tree regressor is fitted on the train split only;
-    predictions are clipped at 0 minutes.
+    A random-forest regressor (trees grown together, one pass over the data
+    per tree level) is fitted on the train split only; predictions are
+    clipped at 0 minutes.
     """
     feats = pilot_feature_split(spark, source_dir).filter(F.col("wait_time").isNotNull())
     frame = _model_frame(feats).withColumn(
         "_open", F.when(F.col("is_open"), 1.0).when(~F.col("is_open"), 0.0).otherwise(0.5)
     ).withColumn("_label", F.col("wait_time").cast("double"))
     stages = _encoded_features([*NUMERIC_INPUTS, "_open"])
-    model = Pipeline(stages=[*stages, GBTRegressor(labelCol="_label", featuresCol="features", maxIter=50,
-                                                   maxDepth=5, stepSize=0.1, seed=seed, maxBins=64)])
+    model = Pipeline(stages=[*stages, RandomForestRegressor(labelCol="_label", featuresCol="features", numTrees=60,
+                                                            maxDepth=8, seed=seed, maxBins=64)])
     fitted = model.fit(frame.filter(F.col("split") == "train"))
     scored = fitted.transform(frame.filter(F.col("split") == "test"))
     return scored.select(
@@ -121,14 +122,14 @@ def pilot_wait_regression(spark: SparkSession, source_dir: str, seed: int = SPLI
 def pilot_open_classifier(spark: SparkSession, source_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
     """Score whether each test ride is operating, from ride and time features only.
 
-    A gradient-boosted tree classifier is fitted on the train split; the output
+    A random-forest classifier is fitted on the train split; the output
     carries the observed flag, the predicted flag and the probability of open.
     """
     feats = pilot_feature_split(spark, source_dir).filter(F.col("is_open").isNotNull())
     frame = _model_frame(feats).withColumn("_label", F.col("is_open").cast("double"))
     stages = _encoded_features(NUMERIC_INPUTS)
-    model = Pipeline(stages=[*stages, GBTClassifier(labelCol="_label", featuresCol="features", maxIter=40,
-                                                    maxDepth=4, seed=seed, maxBins=64)])
+    model = Pipeline(stages=[*stages, RandomForestClassifier(labelCol="_label", featuresCol="features", numTrees=60,
+                                                             maxDepth=8, seed=seed, maxBins=64)])
     fitted = model.fit(frame.filter(F.col("split") == "train"))
     scored = fitted.transform(frame.filter(F.col("split") == "test"))
     return scored.select(
