@@ -61,6 +61,7 @@ def exact_split(
     )
     order = [F.col("_h")] + [F.col(c).asc_nulls_first() for c in key_cols]
     within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
+    # offsets has one row per bucket, at most 2**bucket_bits rows.
     ranked = keyed.join(F.broadcast(offsets), "_bucket").withColumn("_pos", F.col("_offset") + within)
     split = (
         F.when(F.col("_pos") < F.col("_n_test"), F.lit("test"))
