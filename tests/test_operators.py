@@ -121,10 +121,14 @@ def test_zone_lookup_keeps_spelling_and_drops_unmapped(spark):
 
 
 def test_zone_validation_rejects_unknown_zone(spark):
-    z = spark.createDataFrame([("a", "Europe/Paris"), ("b", "Mars/Olympus")], "park_name string, timezone string")
+    z = spark.createDataFrame(
+        [("a", "Europe/Paris"), ("a", "Europe/Paris"), ("b", "Mars/Olympus"), ("c", "Asia/Tokyo"),
+         ("c", "Europe/Madrid"), (None, "Asia/Tokyo")],
+        "park_name string, timezone string",
+    )
     good, bad = zones.validate_zones(z)
-    assert [r.park_name for r in good.collect()] == ["a"]
-    assert [r.park_name for r in bad.collect()] == ["b"]
+    assert [tuple(r) for r in good.collect()] == [("a", "Europe/Paris")]
+    assert sorted(str(r.park_name) for r in bad.collect()) == ["None", "b", "c", "c"]
 
 
 def test_local_calendar_across_daylight_saving(spark):
