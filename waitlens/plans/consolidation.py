@@ -61,13 +61,13 @@ def consolidate(typed_lines: DataFrame, history_df: DataFrame, zone_table: DataF
 
 
 def usable_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The zone table without rows whose zone is unknown or whose park is missing."""
+    """The zone table without unusable rows (unknown zone, missing park, park with two zones)."""
     good, _ = zones.validate_zones(read_table(spark, source_dir, "park_zones"))
     return good
 
 
 def invalid_park_zones(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Zone-table rows the consolidation cannot use: unknown IANA zone or missing park."""
+    """Zone-table rows the consolidation cannot use: unknown IANA zone, missing park, or a park with two zones."""
     _, bad = zones.validate_zones(read_table(spark, source_dir, "park_zones"))
     return bad
 
@@ -278,10 +278,13 @@ def append_observations(spark: SparkSession, store_path: str, observations: Data
     replayed batch appends nothing. Only the touched date partitions of the
     store are read.
     """
-    batch = _with_utc_date(observations.select(*OBSERVATION_COLUMNS)).dropDuplicates()
-    dates = [r[0] for r in batch.select(UTC_DATE).distinct().collect()]
+    # The touched dates come from a one-column projection; the de-duplicated
+    # batch itself is computed once, by the write below.
+    dates = [r[0] for r in observations.select(F.to_date("last_update").alias(UTC_DATE)).distinct().collect()]
+    dates = [d for d in dates if d is not None]
     if not dates:
         return []
+    batch = _with_utc_date(observations.select(*OBSERVATION_COLUMNS)).dropDuplicates()
     if table_exists(spark, store_path):
         existing = spark.read.parquet(store_path).filter(F.col(UTC_DATE).isin(dates))
         batch = batch.join(existing, history.null_safe_match(batch, existing, OBSERVATION_COLUMNS), "left_anti")
@@ -302,6 +305,7 @@ def rebuild_consolidated(spark: SparkSession, store_path: str, table_path: str,
 
 
 def read_consolidated(spark: SparkSession, table_path: str) -> DataFrame:
+    """The consolidated table written by the incremental jobs, in history column order."""
     return spark.read.parquet(table_path).select(*HISTORY_COLUMNS)
 
 
