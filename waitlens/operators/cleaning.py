@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -67,17 +67,31 @@ def keep_year(df: DataFrame, col: str, year: int) -> DataFrame:
     return df.filter((c >= F.lit(start).cast(df.schema[col].dataType)) & (c < F.lit(end).cast(df.schema[col].dataType)))
 
 
+def open_snapshot_keys(df: DataFrame, keys: tuple[str, ...] = ("last_update", "park_name")) -> DataFrame:
+    """Keys of the snapshots (same update time and park) that have at least one open row.
+
+    An aggregate with map-side partial aggregation, so a snapshot holding a
+    very large share of the rows (a park whose update time never advances)
+    is reduced before the shuffle.
+    """
+    has_open = F.max((~closed_flag()).cast("int")).alias("_has_open")
+    return df.groupBy(*keys).agg(has_open).filter(F.col("_has_open") == 1).select(*keys)
+
+
 def drop_closed_snapshots(df: DataFrame, keys: tuple[str, ...] = ("last_update", "park_name")) -> DataFrame:
     """Drop every snapshot (same update time and park) in which all rows are closed.
 
-    Rows with a NULL key go too. A snapshot holds one park's readings of one
-    instant, so the window partitions stay small however large the table.
+    Rows with a NULL key go too. The surviving rows are joined with the open
+    snapshot keys: adaptive execution broadcasts the keys when they are small
+    and otherwise splits a hot key across tasks. The keys are unique, so an
+    inner join keeps each row once; unlike a semi-join, the optimizer does not
+    copy it (and the key aggregate) below the merge's union.
     """
-    has_open = F.max((~closed_flag()).cast("int")).over(Window.partitionBy(*keys))
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    return df.filter(not_null).withColumn("_has_open", has_open).filter("_has_open = 1").drop("_has_open")
+    rows = df.filter(not_null)
+    return rows.join(open_snapshot_keys(rows, keys), list(keys), "inner").select(*df.columns)
 
 
 def require_fields(df: DataFrame, cols: list[str]) -> tuple[DataFrame, DataFrame]:

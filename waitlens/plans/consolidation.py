@@ -19,10 +19,10 @@ equals a one-shot consolidation of everything. Replaying a batch is a no-op.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlens.functions import closed_flag, instant_from_text, null_marker
+from waitlens.functions import instant_from_text, null_marker
 from waitlens.operators import cleaning, history, profiling, zones
 from waitlens.operators.joins import small_side
 from waitlens.operators.closures import clean_dataset
@@ -148,11 +148,14 @@ def consolidation_stage_counts(spark: SparkSession, source_dir: str) -> DataFram
         F.count(F.when(parsed.isNotNull(), F.lit(1))).alias("typed"),
     )
     merged = history.merge_history_rows(hist, cleaning.type_poll_lines(raw))
-    has_open = F.max((~closed_flag()).cast("int")).over(Window.partitionBy("last_update", "park_name"))
-    snapshot_ok = F.col("park_name").isNotNull() & F.col("last_update").isNotNull() & (F.col("_has_open") == 1)
+    snapshots = cleaning.open_snapshot_keys(merged).withColumn("_snapshot_ok", F.lit(True))
+    snapshot_ok = F.coalesce(F.col("_snapshot_ok"), F.lit(False))
     land_ok = ~F.coalesce(F.col("land_name").endswith(F.lit("(Closed)")), F.lit(False))
     z = small_side(zone_table.select(F.col("park_name").alias("_zone_park"), "timezone"))
-    flagged = merged.withColumn("_has_open", has_open).join(z, F.lower(F.col("park_name")) == z["_zone_park"], "left")
+    flagged = (
+        merged.join(snapshots, ["last_update", "park_name"], "left")
+        .join(z, F.lower(F.col("park_name")) == z["_zone_park"], "left")
+    )
     later = flagged.agg(
         F.count(F.lit(1)).alias("merged"),
         F.count(F.when(snapshot_ok, F.lit(1))).alias("open_snapshots"),
