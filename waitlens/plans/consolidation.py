@@ -27,7 +27,7 @@ from waitlens.operators import cleaning, history, profiling, zones
 from waitlens.operators.joins import small_side
 from waitlens.operators.closures import clean_dataset
 from waitlens.operators.waits import wait_stats
-from waitlens.schemas import HISTORY_COLUMNS, OBSERVATION_COLUMNS, TYPED_POLL
+from waitlens.schemas import HISTORY_COLUMNS, OBSERVATION_COLUMNS, TYPED_POLL, WAIT_HISTORY
 from waitlens.session import checkpoint_root, ensure_utc, new_work_dir
 from waitlens.sources import read_table, table_exists
 from waitlens.sources.files import read_optional_table
@@ -125,13 +125,16 @@ def run_consolidation(spark: SparkSession, source_dir: str, table_path: str, rep
 def raw_to_park_wait_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship end to end: consolidate new lines, clean, mean and longest wait per park.
 
-    The consolidated table is written once to the shared checkpoint folder
-    before it is analysed, because the analysis reads it three times (edge-day
-    bounds, ride-day counts, the rows themselves) and the consolidation is the
-    expensive part. This is the production order: consolidate, then report.
+    The consolidated table is written once, as Parquet in a fresh folder
+    under the shared checkpoint folder, before it is analysed: the analysis
+    reads it three times (edge-day bounds, ride-day counts, the rows
+    themselves), each read prunes to the columns it needs, and the
+    consolidation is the expensive part. This is the production order:
+    consolidate, then report.
     """
-    checkpoint_root(spark)
-    consolidated = consolidate_wait_history(spark, source_dir).checkpoint(eager=True)
+    table = f"{new_work_dir(spark, 'consolidated')}/history"
+    consolidate_wait_history(spark, source_dir).write.parquet(table)
+    consolidated = spark.read.schema(WAIT_HISTORY).parquet(table)
     return wait_stats(clean_dataset(consolidated), ["park_name"])
 
 
