@@ -29,7 +29,9 @@ def build_session(
     Adaptive execution stays on so Spark sizes broadcasts and shuffle
     partitions from runtime statistics and splits skewed join partitions.
     Streaming state (seen responses, hourly aggregates) lives in RocksDB, on
-    local disk and in the checkpoint, not in the JVM heap.
+    local disk and in the checkpoint, not in the JVM heap. Checkpointed
+    intermediate results are removed once no longer referenced, so a
+    long-running stream does not accumulate them.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -42,6 +44,7 @@ def build_session(
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
