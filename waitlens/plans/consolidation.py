@@ -209,6 +209,23 @@ def unmapped_park_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def stale_readings(spark: SparkSession, source_dir: str, max_age_days: int = 1) -> DataFrame:
+    """Per park and poll date: usable lines, lines whose reading is older than the poll, and the oldest.
+
+    A reading is stale when its update date (UTC) is more than ``max_age_days``
+    before the poll date in its file name: the API kept returning an old value.
+    Only lines with a park and a parseable update time count.
+    """
+    typed = typed_poll_rows(spark, source_dir).filter(F.col("park_name").isNotNull())
+    dated = typed.withColumn("poll_date", poll_date_of_file()).filter(F.col("poll_date").isNotNull())
+    age = F.datediff(F.col("poll_date"), F.to_date("last_update"))
+    return dated.groupBy("park_name", "poll_date").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(age > max_age_days, F.lit(1))).alias("stale_lines"),
+        F.min("last_update").alias("oldest_update"),
+    )
+
+
 def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per raw column: type, non-NULL count and count of the ``N/A`` marker."""
     return profiling.column_profile(read_table(spark, source_dir, "ride_polls"))

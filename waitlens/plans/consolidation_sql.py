@@ -127,6 +127,17 @@ unseen AS (
 SELECT * FROM unseen
 QUALIFY row_number() OVER (PARTITION BY land_id, ride_id, last_update ORDER BY source_file, line_no) = 1"""
 
+STALE_READINGS_SQL = f"""
+WITH {TYPED_CTE},
+dated AS (
+  SELECT *, CAST(try_strptime(regexp_extract(source_file, '_([0-9]{{8}})\\.csv$', 1), '%Y%m%d') AS DATE)
+              AS poll_date
+  FROM typed WHERE last_update IS NOT NULL AND park_name IS NOT NULL)
+SELECT park_name, poll_date, count(*) AS n_lines,
+       count(*) FILTER (WHERE date_diff('day', CAST(last_update AS DATE), poll_date) > 1) AS stale_lines,
+       min(last_update) AS oldest_update
+FROM dated WHERE poll_date IS NOT NULL GROUP BY park_name, poll_date"""
+
 # Replay: after the run of poll date d the table holds the consolidation of the history plus
 # every line whose file is dated d or earlier (lines of undated files come last).
 DAILY_REPLAY_CONSOLIDATION_SQL = f"""
@@ -163,4 +174,5 @@ CONSOLIDATION_SQL = {
     "keyed_history_append": KEYED_HISTORY_APPEND_SQL,
     "merge_history_keyed": MERGE_HISTORY_KEYED_SQL,
     "daily_replay_consolidation": DAILY_REPLAY_CONSOLIDATION_SQL,
+    "stale_readings": STALE_READINGS_SQL,
 }
