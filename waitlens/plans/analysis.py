@@ -306,6 +306,27 @@ def ride_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def park_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Park-days on which one park appears under more than one spelling (they differ only in case).
+
+    The reports keep exact spellings apart, so such days split a park's
+    statistics; this lists them with the spellings and the rows per day.
+    """
+    spellings = (
+        history(spark, source_dir)
+        .groupBy(F.lower("park_name").alias("park"), "local_date", "park_name")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return (
+        spellings.groupBy("park", "local_date")
+        .agg(
+            F.array_sort(F.collect_list("park_name")).alias("spellings"),
+            F.sum("_n").alias("n_rows"),
+        )
+        .filter(F.size("spellings") >= 2)
+    )
+
+
 # ---- approximate reports for very large histories -------------------------------
 
 def approx_distinct_rides_per_park_day(spark: SparkSession, source_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -254,6 +254,11 @@ WITH {CLEAN_CTE}
 SELECT ride_name, count(DISTINCT park_name) AS n_parks, list_sort(list(DISTINCT park_name)) AS parks
 FROM clean WHERE ride_name IS NOT NULL GROUP BY ride_name HAVING count(DISTINCT park_name) >= 2"""
 
+PARK_SPELLING_VARIANTS_SQL = """
+SELECT lower(park_name) AS park, local_date, list_sort(list(DISTINCT park_name)) AS spellings,
+       count(*) AS n_rows
+FROM wait_history GROUP BY lower(park_name), local_date HAVING count(DISTINCT park_name) >= 2"""
+
 # Report name -> reference SQL.
 ANALYSIS_SQL = {
     "data_date_range": DATA_DATE_RANGE_SQL,
@@ -298,4 +303,5 @@ ANALYSIS_SQL = {
     "top_ride_peak_hours": TOP_RIDE_PEAK_HOURS_SQL,
     "park_wait_summary": PARK_WAIT_SUMMARY_SQL,
     "ride_name_collisions": RIDE_NAME_COLLISIONS_SQL,
+    "park_spelling_variants": PARK_SPELLING_VARIANTS_SQL,
 }
