@@ -13,6 +13,9 @@ Layout:
 - ``sources``: declared-schema readers and the writers for every export.
 - ``plans``: end-to-end jobs; each reporting job takes ``(spark, source_dir)``.
 - ``streaming``: the incremental versions of the ingest and consolidation jobs.
+- ``schemas``: declared schemas of every table and payload.
+- ``session``: session settings and the shared checkpoint folder.
+- ``python -m waitlens``: list and run the jobs from the command line.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
