@@ -163,3 +163,14 @@ def test_dimension_exports(spark, sf001):
     assert list(ids) == sorted(ids)
     catalog = spark.read.option("header", "true").csv(f"{out}/park_catalog")
     assert catalog.count() == dimensions.build_park_catalog(spark, sf001).count()
+
+
+def test_partitioned_history_write_makes_few_files(spark, sf001):
+    from pathlib import Path
+
+    out = f"{new_work_dir(spark, 'files')}/history"
+    consolidation.write_consolidated(consolidation.consolidate_wait_history(spark, sf001), out)
+    dates = [p for p in Path(out).iterdir() if p.name.startswith("utc_date=")]
+    files = [f for p in dates for f in p.glob("part-*.parquet")]
+    # Range partitioning keeps each task on a contiguous run of dates: about one file per date.
+    assert dates and len(files) <= len(dates) + spark.sparkContext.defaultParallelism
