@@ -9,7 +9,6 @@ system on a real cluster.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -92,8 +91,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, uniquely named folder under the checkpoint root for one run."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A fresh, uniquely named folder under the checkpoint root for one run.
+
+    It goes when the session's JVM ends, since results may be read from it until then.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}")
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    files.deleteOnExit(path)
+    return path.toString()
