@@ -20,6 +20,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,33 +42,62 @@ END_ID = 2
 TRAINING_DOCUMENTS = 2_000
 DICTIONARY_BYTES = 64 << 10
 #: Compressed bytes and documents after which a shard row ends.
-SHARD_BYTES = 4 << 20
-SHARD_DOCUMENTS = 8_192
+SHARD_BYTES = 1 << 20
+SHARD_DOCUMENTS = 4_096
 #: Ranges of doc_id, each sorted and packed by one task.
 DOCUMENTS_A_RANGE = 20_000
 MAX_RANGES = 8_192
 
 SHARD_SCHEMA = (
-    "range int, part int, first_id long, last_id long, total_ids long, dictionary_sha256 string, "
+    "range int, part int, start_in_range long, first_id long, last_id long, total_ids long, dictionary_sha256 string, "
     "doc_ids array<long>, n_ids array<long>, offsets array<long>, payload binary"
 )
 
 
+#: A full stop or comma that ends a word: the tokenizer takes it by itself.
+_STOP = re.compile(r"[.,](?<=[^\W_][.,])(?=\s|\Z)")
+#: Letters whose lower case depends on context or is two characters.
+_CONTEXT = re.compile("[Σİ]")
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+
+
+def _byte_letters() -> list[str]:
+    """The letter by which byte-level vocabularies write each byte: itself if it is printable in Latin-1."""
+    shown = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    others = iter(range(256, 512))
+    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
+
+
 class WordIds:
     """Serialised ids of texts; each chunk between spaces is encoded once and then looked up.
 
-    The tokenizer's words never span white space, so the ids of a text are those of its chunks.
+    The tokenizer lower-cases, and its words never span white space, so the ids
+    of a text are those of its chunks. Chunks of letters alone are one word
+    each and go straight to its merging model.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        encode = Tokenizer.from_file(path).encode
-        self.chunks = Memo(lambda chunk: np.array(encode(chunk, add_special_tokens=False).ids, dtype="<u4").tobytes())
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = dict(enumerate(_byte_letters()))
+        self.chunks = Memo(self.encode_chunk)
+
+    def encode_chunk(self, chunk: str) -> bytes:
+        if chunk.isalpha() and (chunk.isascii() or unicodedata.is_normalized("NFC", chunk) and not _CONTEXT.search(chunk)):
+            word = chunk.lower().encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.merge(word)]
+        else:
+            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
     def encode(self, text: str | None, end_id: int) -> bytes:
-        chunks = text.replace("\n", " ").split(" ") if text else []
+        chunks: list[str] = []
+        if text:
+            text = text.encode("utf-8", "replace").translate(_LOWER).decode()
+            chunks = _STOP.sub(r" \g<0>", text).replace("\n", " ").split(" ")
         return b"".join(map(self.chunks.__getitem__, chunks)) + end_id.to_bytes(4, "little")
 
 
@@ -129,12 +161,12 @@ def write_archive(
         keys: list = []
         frames: list[bytes] = []
         counts: list[int] = []
-        at, part, size = None, 0, 0
+        at, part, size, before = None, 0, 0, 0
 
         def shard() -> pa.RecordBatch:
             known = [k for k in keys if k is not None]
             row = {
-                "range": at, "part": part, "first_id": known[0] if known else None, "last_id": known[-1] if known else None,
+                "range": at, "part": part, "start_in_range": before, "first_id": known[0] if known else None, "last_id": known[-1] if known else None,
                 "total_ids": sum(counts), "dictionary_sha256": name, "doc_ids": list(keys), "n_ids": list(counts),
                 "offsets": np.cumsum([0] + [len(x) for x in frames]).tolist(), "payload": b"".join(frames),
             }
@@ -144,7 +176,7 @@ def write_archive(
             for r, key, data in zip(*(batch.column(c).to_pylist() for c in ("range", "doc_id", "frame"))):
                 if frames and (r != at or size >= SHARD_BYTES or len(frames) >= SHARD_DOCUMENTS):
                     yield shard()
-                    part = part + 1 if r == at else 0
+                    part, before = (part + 1, before + sum(counts)) if r == at else (0, 0)
                     keys.clear(), frames.clear(), counts.clear()
                     size = 0
                 at = r
@@ -157,7 +189,7 @@ def write_archive(
 
     lists = pa.list_(pa.int64())
     shard_schema = pa.schema([
-        ("range", pa.int32()), ("part", pa.int32()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("total_ids", pa.int64()),
+        ("range", pa.int32()), ("part", pa.int32()), ("start_in_range", pa.int64()), ("first_id", pa.int64()), ("last_id", pa.int64()), ("total_ids", pa.int64()),
         ("dictionary_sha256", pa.string()), ("doc_ids", lists), ("n_ids", lists), ("offsets", lists), ("payload", pa.binary()),
     ])
     cuts = range_cuts(docs, total, low, high)
@@ -190,24 +222,27 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         expand = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(trained)).decompress
         for batch in batches:
-            for row in batch.to_pylist():
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
                 if row["dictionary_sha256"] != name:
                     raise ValueError(f"shard needs dictionary {row['dictionary_sha256']}, the archive has {name}")
                 keys, counts, cuts, payload = row["doc_ids"], row["n_ids"], row["offsets"], row["payload"]
                 starts = (row["start"] + np.cumsum([0, *counts])[:-1]).tolist()
-                for i in range(0, len(keys), 512):
-                    j = min(i + 512, len(keys))
-                    ids = [expand(payload[cuts[k] : cuts[k + 1]]) for k in range(i, j)]
+                for j in range(0, len(keys), 512):
+                    some = slice(j, j + 512)
+                    ids = [expand(payload[a:b]) for a, b in zip(cuts[some], cuts[j + 1 :])][:512]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[i:j], pa.int64()), pa.array(starts[i:j], pa.int64()), pa.array(counts[i:j], pa.int64()), pa.array(ids, pa.binary())],
+                        [pa.array(keys[some], pa.int64()), pa.array(starts[some], pa.int64()), pa.array(counts[some], pa.int64()), pa.array(ids, pa.binary())],
                         names=["doc_id", "start", "n_ids", "ids"],
                     )
 
     shards = spark.read.schema(SHARD_SCHEMA).parquet(f"{path}/shards")
-    # One row per shard, thousands of documents each, so the running total is over a small table.
-    before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("range", "part", F.coalesce(F.sum("total_ids").over(before), F.lit(0)).alias("start"))
-    return shards.join(starts, ["range", "part"]).mapInArrow(unpack, "doc_id long, start long, n_ids long, ids binary")
+    # At most MAX_RANGES rows, so their running total is one small table for all tasks.
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = shards.groupBy("range").agg(F.sum("total_ids").alias("ids"))
+    starts = ranges.select("range", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("before"))
+    placed = shards.join(F.broadcast(starts), "range").withColumn("start", F.col("before") + F.col("start_in_range"))
+    return placed.mapInArrow(unpack, "doc_id long, start long, n_ids long, ids binary")
 
 
 def read_document(spark: SparkSession, path: str, doc_id: int) -> list[int] | None:
