@@ -8,8 +8,17 @@ from pyspark.sql import functions as F
 from waitlens.sources.tables import table_path
 
 
+#: Rows and bytes that Spark hands to a Python worker at once. Texts can be long, so fewer than usual.
+BATCH_ROWS, BATCH_BYTES = 1_000, 8 << 20
+
+
 def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One corpus table; columns are picked by name, so extra ones do no harm."""
+    """One corpus table; columns are picked by name, so extra ones do no harm.
+
+    Also bounds the batches of texts that the session sends to Python.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return spark.read.parquet(table_path(source_dir, name))
 
 
