@@ -44,7 +44,11 @@ ASIDE_WORDS = {
 TEXT_ELEMENTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption", "dd", "dt"}
 MAIN_ELEMENTS = {"article", "main"}
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*(?:>|\Z)", re.DOTALL)
+#: A comment, a tag with its name and attributes, a declaration, or a broken tag. Nothing is tried twice, so no page takes long.
+TAG = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?a-zA-Z/][^>]*+(?:>|\Z)",
+    re.DOTALL,
+)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
@@ -69,6 +73,8 @@ LABELLED = (
     (4, 0.0, 1, 1.0, 4, 0.0, 0, 1, 1, 1),
     (3, 0.0, 3, 0.0, 2, 1.0, 0, 1, 1, 1),
     (2, 0.0, 2, 0.0, 0, 0.0, 0, 1, 1, 1),
+    (2, 0.0, 0, 0.0, 2, 0.0, 0, 1, 1, 1),
+    (5, 0.0, 0, 0.0, 50, 0.0, 0, 1, 1, 1),
     (6, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1, 1),
     (4, 1.0, 50, 0.0, 60, 0.0, 0, 1, 1, 1),  # a paragraph that is one link
     (120, 0.0, 30, 0.0, 25, 0.0, 0, 0, 1, 1),
@@ -219,7 +225,7 @@ def main_text(page: str | None) -> str:
     return "\n\n".join(b.text for i, b in enumerate(found) if tree.keeps((*sizes[i + 1], *sizes[i], *sizes[i + 2], *b.context)))
 
 
-def extract(page: Column) -> Column:
+def extract(page: Column | str) -> Column:
     """Main text of a column of pages."""
 
     @F.arrow_udf("string")

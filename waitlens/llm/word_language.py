@@ -98,8 +98,8 @@ class WordLanguageModel:
         """Words of a run, its chains' places and documents, and each place's probabilities (0 where there is no word)."""
         words = Words(run, LETTERS)
         at, held, owner = chains(words.offsets)
-        if not len(at):
-            return words, at, owner, np.zeros((0, CHAIN, len(self.languages)))
+        if not len(at) or not self.languages:
+            return words, at[:0], owner[:0], np.zeros((0, CHAIN, len(self.languages)))
         _, some, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         bucket, word = word_features(words, words.starts[some], words.stops[some])
         scores = np.stack([np.bincount(word, self.weights[bucket, j], len(some)) for j in range(len(self.languages))], 1)
