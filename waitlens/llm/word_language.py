@@ -64,8 +64,8 @@ def chains(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.where(held, at, 0), held, owner
 
 
-def forward_backward(potentials: np.ndarray, held: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probabilities of each language at each word of all chains, and expected moves between languages.
+def forward_backward(potentials: np.ndarray, held: np.ndarray, moves: np.ndarray, count_moves: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
+    """Probabilities of each language at each word of all chains, and on demand the expected moves between languages.
 
     ``potentials`` (chains, words, languages) are at most 1; a chain's words come before its empty places.
     """
@@ -82,6 +82,8 @@ def forward_backward(potentials: np.ndarray, held: np.ndarray, moves: np.ndarray
         backward[:, t] = np.where(held[:, t + 1, None], after / after.sum(1, keepdims=True), 1)
     found = forward * backward
     found /= found.sum(2, keepdims=True)
+    if not count_moves:
+        return found, None
     later = potentials[:, 1:] * backward[:, 1:]
     norm = np.einsum("cti,ij,ctj->ct", forward[:, :-1], moves, later, optimize=True)
     weight = np.where(held[:, 1:], 1 / norm, 0)
@@ -164,7 +166,7 @@ def learn(texts: Sequence[str], languages: Sequence[str], steps: int = 40) -> Wo
         scores = np.stack([np.bincount(word, model.weights[bucket, j], len(first)) for j in range(k)], 1)
         potentials = np.exp(np.maximum(scores - scores.max(1, keepdims=True), -30))[place]
         potentials[~held] = 1
-        found, moved = forward_backward(potentials, held, np.exp(model.moves))
+        found, moved = forward_backward(potentials, held, np.exp(model.moves), count_moves=True)
         off = ((found - truth) * held[..., None]).reshape(-1, k) / total
         by_word = np.stack([np.bincount(place.reshape(-1), off[:, j], len(first)) for j in range(k)], 1)
         slopes = (
