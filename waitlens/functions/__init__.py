@@ -6,8 +6,6 @@ from waitlens.functions.coerce import (
     flag_from_text,
     instant_from_text,
     int_from_text,
-    json_flag,
-    json_long,
     null_marker,
 )
 from waitlens.functions.localtime import (
@@ -25,8 +23,6 @@ __all__ = [
     "flag_from_text",
     "instant_from_text",
     "int_from_text",
-    "json_flag",
-    "json_long",
     "local_calendar_columns",
     "null_marker",
     "open_flag",

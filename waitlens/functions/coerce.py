@@ -38,9 +38,10 @@ def flag_from_text(c: str | Column) -> Column:
 def int_from_text(c: str | Column, default: int | None = 0) -> Column:
     """Whole number from numeric text, truncated toward zero (``12.7`` is 12).
 
-    Text that is not a finite number gives ``default``.
+    Through a decimal, so ids of up to 19 digits stay exact. Text that is not a
+    number, or one beyond 64 bits, gives ``default``.
     """
-    value = _col(c).try_cast("double").try_cast("long")
+    value = _col(c).try_cast("decimal(38,18)").try_cast("long")
     return value if default is None else F.coalesce(value, F.lit(default).cast("long"))
 
 
@@ -48,15 +49,3 @@ def instant_from_text(c: str | Column) -> Column:
     """UTC instant from either collector layout; NULL for anything else (headers, ``N/A``)."""
     c = _col(c)
     return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in INSTANT_FORMATS])
-
-
-def json_long(c: str | Column) -> Column:
-    """Whole number from a JSON leaf read as text: ``12`` and ``"12"`` give 12; anything else NULL."""
-    c = _col(c)
-    return F.when(F.trim(c).rlike(r"^-?[0-9]+$"), c.try_cast("long"))
-
-
-def json_flag(c: str | Column) -> Column:
-    """Boolean from a JSON leaf read as text: ``true``/``false``; anything else NULL."""
-    c = _col(c)
-    return F.when(c == F.lit("true"), F.lit(True)).when(c == F.lit("false"), F.lit(False))

@@ -11,11 +11,17 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from waitlens.functions import json_long, park_slug
+from waitlens.functions import park_slug
 from waitlens.operators.history import keep_last
-from waitlens.operators.payloads import latest_per_key, split_responses
+from waitlens.operators.payloads import (
+    json_double,
+    json_elements,
+    json_long,
+    json_text,
+    latest_per_key,
+    split_responses,
+)
 from waitlens.operators.cleaning import require_fields
-from waitlens.schemas import CALENDAR_PAYLOAD, CATALOG_PAYLOAD
 
 CATALOG_COLUMNS = ["url", "company", "park_id", "park", "country", "continent", "latitude", "longitude", "timezone"]
 
@@ -30,20 +36,21 @@ def flatten_catalog(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rows carry ``fetched_at`` and the company and park positions, which give
     later steps their order.
     """
-    decoded, rejected = split_responses(responses, CATALOG_PAYLOAD)
+    decoded, rejected = split_responses(responses, "array")
     latest = latest_per_key(decoded, "url", ["payload"])
-    companies = latest.select("url", "fetched_at", F.posexplode("payload").alias("company_pos", "_company"))
-    parks = companies.select("*", F.posexplode("_company.parks").alias("park_pos", "_park"))
+    companies = latest.select("url", "fetched_at", F.posexplode(json_elements(F.col("payload"), "$")).alias("company_pos", "_company"))
+    parks = companies.select("*", F.posexplode(json_elements(F.col("_company"), "$.parks")).alias("park_pos", "_park"))
+    park = F.col("_park")
     rows = parks.select(
         "url",
-        F.col("_company.name").alias("company"),
-        json_long("_park.id").alias("park_id"),
-        F.col("_park.name").alias("park"),
-        F.col("_park.country").alias("country"),
-        F.col("_park.continent").alias("continent"),
-        F.col("_park.latitude").try_cast("double").alias("latitude"),
-        F.col("_park.longitude").try_cast("double").alias("longitude"),
-        F.col("_park.timezone").alias("timezone"),
+        json_text(F.col("_company"), "$.name").alias("company"),
+        json_long(park, "$.id").alias("park_id"),
+        json_text(park, "$.name").alias("park"),
+        json_text(park, "$.country").alias("country"),
+        json_text(park, "$.continent").alias("continent"),
+        json_double(park, "$.latitude").alias("latitude"),
+        json_double(park, "$.longitude").alias("longitude"),
+        json_text(park, "$.timezone").alias("timezone"),
         "fetched_at", "company_pos", "park_pos",
     )
     return rows, rejected
@@ -76,14 +83,14 @@ def calendar_holidays(responses: DataFrame, year: int) -> tuple[DataFrame, DataF
     Uses each calendar's latest usable response. Timed or dateless items are
     skipped; for a date with several events the last in item order wins.
     """
-    decoded, rejected = split_responses(responses, CALENDAR_PAYLOAD, key="calendar_id")
+    decoded, rejected = split_responses(responses, "object", key="calendar_id")
     latest = latest_per_key(decoded, "calendar_id", ["payload"])
-    items = latest.select("calendar_id", F.posexplode("payload.items").alias("pos", "_item"))
+    items = latest.select("calendar_id", F.posexplode(json_elements(F.col("payload"), "$.items")).alias("pos", "_item"))
     start, end = dt.date(year, 1, 1), dt.date(year + 1, 1, 1)
     dated = items.select(
         "calendar_id", "pos",
-        F.try_to_date(F.col("_item.start.date"), "yyyy-MM-dd").alias("holiday_date"),
-        F.col("_item.summary").alias("name"),
+        F.try_to_date(json_text(F.col("_item"), "$.start.date"), "yyyy-MM-dd").alias("holiday_date"),
+        json_text(F.col("_item"), "$.summary").alias("name"),
     ).filter((F.col("holiday_date") >= F.lit(start)) & (F.col("holiday_date") < F.lit(end)))
     last = dated.groupBy("calendar_id", "holiday_date").agg(F.max_by("name", "pos").alias("name"))
     return last, rejected

@@ -1,8 +1,9 @@
 """Landed API responses: status filtering, JSON decoding and quarantine.
 
 Responses are rows ``(url or calendar_id, fetched_at, status, body)``. Bodies
-are decoded with a declared schema whose leaves are text; a body that is not
-valid JSON of the expected shape is quarantined, never dropped silently.
+are decoded to variants, so each element of an array keeps its own kind and an
+odd one costs only itself. A body that is not one whole JSON value of the
+expected kind is quarantined, never dropped silently.
 """
 
 from __future__ import annotations
@@ -11,46 +12,67 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-CORRUPT = "_corrupt_record"
 
+def decode(body: Column, kind: str) -> tuple[Column, Column]:
+    """Decode JSON text; returns (value, ok).
 
-def _with_corrupt_field(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
+    ``kind`` is ``object`` or ``array``. ``ok`` is false for NULL, truncated or
+    other bodies, and for those followed by more text: the parser would ignore
+    that, so the body is parsed between brackets with a mark behind it.
+    """
+    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(', "end"]')))
+    whole = (F.try_variant_get(framed, "$[1]", "string") == "end") & F.try_variant_get(framed, "$[2]", "variant").isNull()
+    shape = {"object": "map<string,variant>", "array": "array<variant>"}[kind]
+    ok = F.coalesce(whole & F.try_variant_get(framed, "$[0]", shape).isNotNull(), F.lit(False))
+    return F.try_variant_get(framed, "$[0]", "variant"), ok
+
+
+def json_elements(value: Column, path: str) -> Column:
+    """Elements of an array inside a decoded value; NULL if there is no array at ``path``."""
+    return F.try_variant_get(value, path, "array<variant>")
+
+
+def _of_kind(value: Column, path: str, kinds: str) -> Column:
+    """The scalar at ``path`` as text if its kind matches the pattern, else NULL."""
+    kind = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+    return F.when(kind.rlike(f"^(?:{kinds})"), F.try_variant_get(value, path, "string"))
+
+
+def json_text(value: Column, path: str) -> Column:
+    """A string; values of other kinds are NULL."""
+    return _of_kind(value, path, "STRING")
+
+
+def json_long(value: Column, path: str) -> Column:
+    """A whole number, also one given as quoted text; anything else is NULL."""
+    text = _of_kind(value, path, "BIGINT|STRING")
+    return F.when(F.trim(text).rlike(r"^-?[0-9]+$"), text.try_cast("long"))
 
 
-def decode_object(body: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Decode a JSON object; returns (value, ok). ``ok`` is false for NULL, truncated or non-object bodies."""
-    parsed = F.from_json(body, _with_corrupt_field(schema))
-    ok = F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull(), F.lit(False))
-    value = F.struct(*[parsed[f.name].alias(f.name) for f in schema.fields])
-    return value, ok
+def json_double(value: Column, path: str) -> Column:
+    """A number, also one given as quoted text; anything else is NULL."""
+    return _of_kind(value, path, "BIGINT|DECIMAL|DOUBLE|FLOAT|STRING").try_cast("double")
 
 
-def decode_array(body: Column, schema: T.ArrayType) -> tuple[Column, Column]:
-    """Decode a JSON array; returns (value, ok). ``ok`` is false unless the body is a valid array."""
-    parsed = F.from_json(body, schema)
-    ok = F.coalesce(F.json_array_length(body).isNotNull() & parsed.isNotNull(), F.lit(False))
-    return parsed, ok
+def json_flag(value: Column, path: str) -> Column:
+    """A boolean; values of other kinds are NULL."""
+    return _of_kind(value, path, "BOOLEAN") == "true"
 
 
 def split_responses(
     responses: DataFrame,
-    schema: T.DataType,
+    kind: str,
     key: str = "url",
     value: str = "payload",
 ) -> tuple[DataFrame, DataFrame]:
-    """Decode status-200 bodies into ``value``; return (decoded, quarantined).
+    """Decode status-200 bodies (``kind``: ``object`` or ``array``) into ``value``; return (decoded, quarantined).
 
     Quarantined rows keep ``key``, ``fetched_at`` and ``status`` plus a
     ``reason``: ``status`` for non-200 responses, ``unparseable`` for bodies that
     fail to decode.
     """
-    if isinstance(schema, T.ArrayType):
-        decoded, ok = decode_array(F.col("body"), schema)
-    else:
-        decoded, ok = decode_object(F.col("body"), schema)
+    decoded, ok = decode(F.col("body"), kind)
     is_200 = F.coalesce(F.col("status") == 200, F.lit(False))
     flagged = responses.withColumn(value, decoded).withColumn("_ok", ok)
     good = flagged.filter(is_200 & F.col("_ok")).drop("_ok", "body")

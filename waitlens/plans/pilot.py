@@ -4,16 +4,14 @@ The pilot collector records the poll's wall-clock time (``fecha``, park-local,
 no zone) and each ride's reading with its UTC update time. The feature job
 de-duplicates polls, keeps one year of poll time, drops a retired land, turns
 both times into date parts and splits rows into train, validation and test.
-The models are Spark MLlib random forests trained on the train split only.
+The models predict from the means of ever finer groups of train rows.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,8 @@ from waitlens.sources.sinks import write_csv
 PILOT_YEAR = 2026
 RETIRED_LAND = "25"
 SPLIT_SEED = 42
-POLL_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# A poll exactly on a second is written without a fraction.
+POLL_TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss.SSSSSS", "yyyy-MM-dd HH:mm:ss")
 
 FEATURE_COLUMNS = [
     "land_name", "ride_name", "is_open", "wait_time",
@@ -41,7 +40,7 @@ def pilot_features(polls: DataFrame, year: int = PILOT_YEAR, retired_land: str =
                    seed: int = SPLIT_SEED) -> DataFrame:
     """Feature rows of the pilot polls, each with its split."""
     deduped = polls.select(*RAW_COLUMNS).dropDuplicates()
-    poll_time = F.try_to_timestamp(F.col("fecha"), F.lit(POLL_TIME_FORMAT)).cast("timestamp_ntz")
+    poll_time = F.coalesce(*[F.try_to_timestamp("fecha", F.lit(f)) for f in POLL_TIME_FORMATS]).cast("timestamp_ntz")
     timed = keep_year(deduped.withColumn("_poll_time", poll_time), "_poll_time", year)
     kept = drop_land_id(timed.withColumn("_land", null_marker("land_id")), retired_land, "_land")
     flag = null_marker("is_open")
@@ -71,71 +70,58 @@ def write_splits(features: DataFrame, root: str) -> None:
 
 # ---- models ------------------------------------------------------------------------
 
-MODEL_INPUTS = ["month", "day", "hour", "minute", "day_week"]
-
-
-def _encoded_features(numeric: list[str]) -> list:
-    """Index and one-hot encode land and ride names, then assemble them with ``numeric``."""
-    indexers = StringIndexer(
-        inputCols=["land_name", "ride_name"], outputCols=["_land_ix", "_ride_ix"], handleInvalid="keep"
-    )
-    encoder = OneHotEncoder(inputCols=["_land_ix", "_ride_ix"], outputCols=["_land_vec", "_ride_vec"],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(
-        inputCols=["_land_vec", "_ride_vec", "_land_ix", "_ride_ix", *numeric],
-        outputCol="features",
-        handleInvalid="keep",
-    )
-    return [indexers, encoder, assembler]
-
-
-def _model_frame(features: DataFrame) -> DataFrame:
-    """Time features as doubles, with -1 for a missing part."""
-    return features.withColumns({f"_{c}": F.coalesce(F.col(c), F.lit(-1)).cast("double") for c in MODEL_INPUTS})
-
-
-NUMERIC_INPUTS = [f"_{c}" for c in MODEL_INPUTS]
+TIME_INPUTS = ["month", "day", "hour", "minute", "day_week"]
+# Groups whose train means predict a row, from coarse to fine.
+WAIT_GROUPS = [["is_open"], ["is_open", "ride_name"], ["is_open", "ride_name", "hour"], ["is_open", "ride_name", "hour", "day_week"]]
+OPEN_GROUPS = [["hour"], ["hour", "ride_name"], ["month", "day", "hour"], ["month", "day", "hour", "ride_name"]]
+# How many rows of a group weigh as much as the estimate of the coarser groups.
+PRIOR_ROWS = 2
 
 
-def pilot_wait_regression(spark: SparkSession, source_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
-    """Predict the wait of each test row from ride, operating flag and time features.
+def predict_from_groups(features: DataFrame, label: str, groups: list[list[str]], prior_rows: int = PRIOR_ROWS) -> DataFrame:
+    """Test rows with ``prediction``, the mean of ``label`` over the train rows of their groups.
 
-    A random-forest regressor (trees grown together, one pass over the data
-    per tree level) is fitted on the train split only; predictions are
-    clipped at 0 minutes.
+    Each finer group corrects the estimate of the coarser ones by as much as
+    it has rows, so rides with few or no train rows fall back on the others.
+    Sums of whole numbers do not depend on how rows are partitioned, nor does
+    the number of rides matter.
     """
-    feats = pilot_feature_split(spark, source_dir).filter(F.col("wait_time").isNotNull())
-    frame = _model_frame(feats).withColumn(
-        "_open", F.when(F.col("is_open"), 1.0).when(~F.col("is_open"), 0.0).otherwise(0.5)
-    ).withColumn("_label", F.col("wait_time").cast("double"))
-    stages = _encoded_features([*NUMERIC_INPUTS, "_open"])
-    model = Pipeline(stages=[*stages, RandomForestRegressor(labelCol="_label", featuresCol="features", numTrees=60,
-                                                            maxDepth=8, seed=seed, maxBins=64)])
-    fitted = model.fit(frame.filter(F.col("split") == "train"))
-    scored = fitted.transform(frame.filter(F.col("split") == "test"))
+    train = features.filter(F.col("split") == "train")
+    scored = features.filter(F.col("split") == "test")
+    total, n = train.agg(F.coalesce(F.sum(label), F.lit(0)), F.count(label)).first()
+    estimate = F.lit(total / max(n, 1))
+    for level, keys in enumerate(groups):
+        names = [f"_{level}_{k}" for k in keys]
+        means = train.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, names)]).agg(F.sum(label).alias(f"_sum{level}"), F.count(label).alias(f"_n{level}"))
+        same = reduce(and_, [scored[k].eqNullSafe(means[a]) for k, a in zip(keys, names)])
+        scored = scored.join(means, same, "left").drop(*names)
+        seen, rows = F.coalesce(f"_sum{level}", F.lit(0)), F.coalesce(f"_n{level}", F.lit(0))
+        estimate = (seen + prior_rows * estimate) / (rows + prior_rows)
+    return scored.withColumn("prediction", estimate)
+
+
+def pilot_wait_regression(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict the wait of each test row from its ride, operating flag and time."""
+    features = pilot_feature_split(spark, source_dir).filter(F.col("wait_time").isNotNull())
+    scored = predict_from_groups(features, "wait_time", WAIT_GROUPS)
     return scored.select(
-        "land_name", "ride_name", "is_open", *MODEL_INPUTS, "wait_time",
+        "land_name", "ride_name", "is_open", *TIME_INPUTS, "wait_time",
         F.greatest(F.col("prediction"), F.lit(0.0)).alias("predicted_wait"),
     )
 
 
-def pilot_open_classifier(spark: SparkSession, source_dir: str, seed: int = SPLIT_SEED) -> DataFrame:
+def pilot_open_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score whether each test ride is operating, from ride and time features only.
 
-    A random-forest classifier is fitted on the train split; the output
-    carries the observed flag, the predicted flag and the probability of open.
+    The output carries the observed flag, the predicted flag and the
+    probability of open.
     """
-    feats = pilot_feature_split(spark, source_dir).filter(F.col("is_open").isNotNull())
-    frame = _model_frame(feats).withColumn("_label", F.col("is_open").cast("double"))
-    stages = _encoded_features(NUMERIC_INPUTS)
-    model = Pipeline(stages=[*stages, RandomForestClassifier(labelCol="_label", featuresCol="features", numTrees=60,
-                                                             maxDepth=8, seed=seed, maxBins=64)])
-    fitted = model.fit(frame.filter(F.col("split") == "train"))
-    scored = fitted.transform(frame.filter(F.col("split") == "test"))
+    features = pilot_feature_split(spark, source_dir).filter(F.col("is_open").isNotNull())
+    scored = predict_from_groups(features.withColumn("_open", F.col("is_open").cast("long")), "_open", OPEN_GROUPS)
     return scored.select(
-        "land_name", "ride_name", *MODEL_INPUTS, "is_open",
-        (F.col("prediction") == 1.0).alias("predicted_open"),
-        vector_to_array("probability")[1].alias("open_probability"),
+        "land_name", "ride_name", *TIME_INPUTS, "is_open",
+        (F.col("prediction") >= 0.5).alias("predicted_open"),
+        F.col("prediction").alias("open_probability"),
     )
 
 

@@ -63,37 +63,6 @@ PILOT_POLLS = _struct(
     ("is_open", S), ("wait_time", S), ("last_update", S),
 )
 
-# Queue API payload: {"lands": [{"id", "name", "rides": [...]}], "rides": [...]}.
-_RIDE_PAYLOAD = T.ArrayType(
-    _struct(("id", S), ("name", S), ("is_open", S), ("wait_time", S), ("last_updated", S))
-)
-QUEUE_PAYLOAD = _struct(
-    ("lands", T.ArrayType(_struct(("id", S), ("name", S), ("rides", _RIDE_PAYLOAD)))),
-    ("rides", _RIDE_PAYLOAD),
-)
-
-# Catalog payload: [{"id", "name", "parks": [{"id", "name", "country", ...}]}].
-CATALOG_PAYLOAD = T.ArrayType(
-    _struct(
-        ("id", S),
-        ("name", S),
-        (
-            "parks",
-            T.ArrayType(
-                _struct(
-                    ("id", S), ("name", S), ("country", S), ("continent", S),
-                    ("latitude", S), ("longitude", S), ("timezone", S),
-                )
-            ),
-        ),
-    )
-)
-
-# Calendar payload: {"items": [{"start": {"date"} | {"dateTime"} | {}, "summary"}]}.
-CALENDAR_PAYLOAD = _struct(
-    ("items", T.ArrayType(_struct(("start", _struct(("date", S), ("dateTime", S))), ("summary", S)))),
-)
-
 PARK_CATALOG = _struct(
     ("url", S), ("company", S), ("park_id", L), ("park", S), ("country", S),
     ("continent", S), ("latitude", D), ("longitude", D), ("timezone", S),
