@@ -27,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitlens.llm.components import components
@@ -167,32 +167,66 @@ def link_sets(sets: DataFrame, members: DataFrame, percent: int, work: str) -> D
     )
     grouped = save(grouped.join(sets.select("digest", F.size("tokens").alias("size")), "digest"), "grouped")
 
-    # The matrix: in how many sets of a group each token is.
-    matrix = grouped.join(sets, "digest").select("group", F.explode("tokens").alias("token")).groupBy("group", "token").agg(F.count(F.lit(1)).alias("held"))
-    smallest = grouped.groupBy("group").agg(F.min("size").alias("least"))
     by_part = members.join(grouped, "digest")
     groups_of_part = by_part.select("part", F.col("group").alias("other"), F.col("core").alias("other_core"), F.when(F.col("core"), F.col("root")).alias("other_root")).distinct()
     # A rest asks cores; between two of a kind, one side asks.
     asks = F.when(F.col("core") == F.col("other_core"), F.col("group") <= F.col("other")).otherwise(F.col("other_core"))
     asked = by_part.join(groups_of_part, "part").where(asks & (F.col("other_root").isNull() | (F.col("other_root") != F.col("root"))))
-    asked = asked.select("digest", "group", "size", "other").distinct()
+    asked = save(asked.select("digest", "group", "size", "other").distinct(), "asked")
+
+    # The matrix: in how many sets of a group each token is.
+    wanted = grouped.join(asked.select(F.col("other").alias("group")).distinct(), "group")
+    matrix = wanted.join(sets, "digest").select(F.col("group").alias("other"), F.explode("tokens").alias("token")).groupBy("other", "token").agg(F.count(F.lit(1)).alias("held"))
+    smallest = wanted.groupBy(F.col("group").alias("other")).agg(F.min("size").alias("least"))
     covered = (
         asked.join(sets, "digest")
-        .select("digest", "group", "size", "other", F.explode("tokens").alias("token"))
-        .join(matrix.withColumnRenamed("group", "other"), ["other", "token"])
-        .where((F.col("group") != F.col("other")) | (F.col("held") > 1))  # a set does not cover itself
+        .select("digest", "other", "size", (F.col("group") == F.col("other")).alias("own"), F.explode("tokens").alias("token"))
+        .join(matrix, ["other", "token"])
+        .where(~F.col("own") | (F.col("held") > 1))  # a set does not cover itself
         .groupBy("digest", "other", "size")
         .agg(F.count(F.lit(1)).alias("covered"))
-        .join(smallest.withColumnRenamed("group", "other"), "other")
+        .join(smallest, "other")
     )
     partner = F.greatest(F.col("least"), F.ceil(F.col("size") * percent / 100))
-    passing = save(covered.where((100 + percent) * F.col("covered") >= percent * (F.col("size") + partner)).select("digest", "other"), "passing")
+    passing = covered.where((100 + percent) * F.col("covered") >= percent * (F.col("size") + partner)).select("digest", "other")
+    leader_of = grouped.select(F.col("group").alias("other"), F.col("leader").alias("other_leader")).distinct()
+    passing = save(passing.join(grouped.select("digest", "leader", "root"), "digest").join(leader_of, "other"), "passing")
 
-    # Opened groups: their members that share a part with the set and are not connected with it yet.
-    mine = passing.join(by_part.select("digest", "part", "root"), "digest")
+    # Opened groups of another leader: members that share a part with the set and are not connected with it yet.
+    mine = passing.where("leader != other_leader").select("digest", "root", "other").join(members, "digest")
     theirs = by_part.select("part", F.col("group").alias("other"), F.col("digest").alias("b"), F.col("root").alias("b_root"))
-    pairs = mine.join(theirs, ["part", "other"]).where("root != b_root").select(F.least("digest", "b").alias("a"), F.greatest("digest", "b").alias("b")).distinct()
-    return near.union(_linked(pairs, sets, percent))
+    pairs = mine.join(theirs, ["part", "other"]).where("root != b_root").select(F.col("digest").alias("a"), "b")
+    pairs = pairs.union(_family_pairs(passing.where("leader = other_leader"), grouped, sets, percent))
+    return near.union(_linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent))
+
+
+def _family_pairs(passing: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may link between sets of one leader, of which the first does not link with the leader.
+
+    A set's deviations are the tokens by which it differs from the leader ``c``;
+    with ``r = (100 - percent) / (100 + percent)``, sets link if they differ in
+    at most ``r`` times the sum of their sizes. If ``x`` links with ``y`` but not
+    with ``c``, they have over ``(1 - r) / 2`` of ``y``'s deviations in common, and
+    all but ``r * (|x| + |y|)`` of ``x``'s. So they meet among the rarest of their
+    deviations, which spares sets that only have the bulk of the family in common.
+    """
+    asking = passing.select("digest", "other", "root").withColumn("asks", F.lit(True))
+    opened = grouped.join(passing.select(F.col("other").alias("group")).distinct(), "group").select("digest", F.col("group").alias("other"), "root").withColumn("asks", F.lit(False))
+    some = asking.union(opened).select("digest").distinct().join(grouped.select("digest", "leader", "size"), "digest")
+    leaders = sets.select(F.col("digest").alias("leader"), F.col("tokens").alias("centre"))
+    apart = some.join(sets, "digest").join(leaders, "leader").select(
+        "digest", "leader", "size", F.concat(F.array_except("tokens", "centre"), F.transform(F.array_except("centre", "tokens"), lambda t: F.bitwise_not(t))).alias("apart")
+    )
+    deviations = apart.select("digest", "leader", "size", F.size("apart").alias("n"), F.explode("apart").alias("token"))
+    usual = deviations.groupBy("leader", "token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")  # what one set has alone, no pair shares
+    order = Window.partitionBy("digest").orderBy(F.col("held").desc(), "token")
+    # Counted from the commonest one, so that deviations of one set alone need no row.
+    ranked = deviations.join(usual, ["leader", "token"]).withColumn("rank", F.col("n") + 1 - F.row_number().over(order))
+    asks_up_to = F.floor(F.col("size") * (100 - percent) / percent) + 1
+    opens_up_to = F.col("n") - F.floor(F.col("n") * percent / (100 + percent))
+    x = ranked.where(F.col("rank") <= asks_up_to).select("token", "digest").join(asking, "digest").select("token", "other", F.col("digest").alias("a"), F.col("root").alias("a_root"))
+    y = ranked.where(F.col("rank") <= opens_up_to).select("token", "digest").join(opened, "digest").select("token", "other", F.col("digest").alias("b"), F.col("root").alias("b_root"))
+    return x.join(y, ["token", "other"]).where("a_root != b_root").select("a", "b")
 
 
 def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
