@@ -2,7 +2,7 @@
 
     python -m waitlens list
     python -m waitlens run park_wait_stats --source DIR --out DIR [--format csv] [--master local[*]]
-    python -m waitlens consolidate --source DIR --table DIR --reports DIR
+    python -m waitlens consolidate --source DIR --table DIR --reports DIR [--csv DIR] [--collected DIR]
     python -m waitlens collect --source DIR --out DIR --reports DIR
     python -m waitlens closure-reports --source DIR --out DIR [--run-date YYYY-MM-DD]
     python -m waitlens export-dimensions --source DIR --out DIR [--year 2026]
@@ -55,6 +55,9 @@ def main(argv: list[str] | None = None) -> int:
         for out in outputs:
             op.add_argument(f"--{out}", required=True)
         op.add_argument("--master", default=None)
+        if name == "consolidate":
+            op.add_argument("--csv", help="folder of collector CSV files to read instead of the ride_polls table")
+            op.add_argument("--collected", help="output folder of the collect command to read as well")
         if name == "closure-reports":
             op.add_argument("--run-date", type=dt.date.fromisoformat, default=dt.date.today())
         if name == "export-dimensions":
@@ -94,7 +97,7 @@ OPERATIONS = {
 
 def run_operation(spark, args) -> None:
     if args.command == "consolidate":
-        consolidation.run_consolidation(spark, args.source, args.table, args.reports)
+        consolidation.run_consolidation(spark, args.source, args.table, args.reports, args.csv, args.collected)
     elif args.command == "collect":
         collection.run_collection(spark, args.source, args.out, args.reports)
     elif args.command == "closure-reports":

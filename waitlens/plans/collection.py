@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waitlens.functions import text
 from waitlens.operators import ingest
 from waitlens.session import ensure_utc
-from waitlens.sources import read_table
+from waitlens.sources import read_table, table_exists
 from waitlens.sources.sinks import write_partitioned
 
 
@@ -44,9 +44,18 @@ def silent_poll_routes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def append_observations(observations: DataFrame, root: str) -> None:
-    """Append raw observations to a folder partitioned by park and UTC poll date."""
+    """Append raw observations to a folder partitioned by park and UTC poll date.
+
+    Polls that the folder has already are skipped, so a landing may be
+    collected again.
+    """
+    spark = observations.sparkSession
     dated = observations.withColumn("poll_date", F.to_date("poll_time"))
-    write_partitioned(dated, root, ["park_name", "poll_date"], "append", ("poll_time",))
+    if table_exists(spark, root):
+        dates = [r[0] for r in dated.select("poll_date").distinct().collect()]
+        written = spark.read.parquet(root).filter(F.col("poll_date").isin(dates)).select(F.col("park_name").cast("string"), "poll_time").distinct()
+        dated = dated.join(written, ["park_name", "poll_time"], "left_anti").select(*dated.columns)
+    write_partitioned(dated, root, ["park_name", "poll_date"], "append")
 
 
 def run_collection(spark: SparkSession, source_dir: str, out_root: str, reports_path: str) -> None:
@@ -58,7 +67,7 @@ def run_collection(spark: SparkSession, source_dir: str, out_root: str, reports_
     observations, rejected, routes = _collect(spark, source_dir)
     append_observations(observations, out_root)
     reports = reports_path.rstrip("/")
-    rejected.write.mode("append").parquet(f"{reports}/quarantined_responses")
+    rejected.write.mode("overwrite").parquet(f"{reports}/quarantined_responses")
     ingest.silent_routes(routes, observations).write.mode("overwrite").parquet(f"{reports}/silent_routes")
 
 

@@ -21,22 +21,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from waitlens.functions import instant_from_text, null_marker
 from waitlens.operators import cleaning, history, profiling, zones
-from waitlens.operators.joins import small_side
 from waitlens.operators.closures import clean_dataset
 from waitlens.operators.waits import wait_stats
 from waitlens.schemas import HISTORY_COLUMNS, OBSERVATION_COLUMNS, TYPED_POLL, WAIT_HISTORY
 from waitlens.session import checkpoint_root, ensure_utc, new_work_dir
-from waitlens.sources import read_table, table_exists
-from waitlens.sources.files import read_optional_table
+from waitlens.sources import read_table
+from waitlens.sources.files import read_collector_csv, read_optional_table
 from waitlens.sources.sinks import overwrite_partitions, write_partitioned
+from waitlens.sources.tables import table_path as table_path_of
 
 UTC_DATE = "utc_date"
 HEADER_TEXT = "last_update"
-# Columns that order rows within a UTC date when writing, so a busy date spans several files.
-WITHIN_DATE = ("park_name", "last_update")
+STORE_SCHEMA = T.StructType([*[WAIT_HISTORY[c] for c in OBSERVATION_COLUMNS], T.StructField(UTC_DATE, T.DateType())])
+TABLE_SCHEMA = T.StructType([*WAIT_HISTORY.fields, T.StructField(UTC_DATE, T.DateType())])
 
 
 # ---- building blocks -----------------------------------------------------------
@@ -97,64 +98,100 @@ def consolidate_wait_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_consolidated(df: DataFrame, path: str) -> None:
-    """Write history rows partitioned by the UTC date of ``last_update``.
+    """Replace the history at ``path``, partitioned by the UTC date of ``last_update``.
 
-    Only the dates present in ``df`` are replaced, so a rerun on the same
-    inputs leaves the table unchanged and other dates are never touched.
+    ``df`` is the complete history, so dates without rows go.
     """
-    overwrite_partitions(df.withColumn(UTC_DATE, F.to_date("last_update")), path, [UTC_DATE], WITHIN_DATE)
+    write_partitioned(_with_utc_date(df), path, [UTC_DATE], "overwrite")
 
 
-def run_consolidation(spark: SparkSession, source_dir: str, table_path: str, reports_path: str) -> None:
-    """The daily job: write the consolidated history and its audit reports.
+def read_landed_lines(spark: SparkSession, source_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Untyped collector lines: the ``ride_polls`` table, or every CSV file under ``csv_dir``."""
+    return read_collector_csv(spark, csv_dir, recursive=True) if csv_dir else read_table(spark, source_dir, "ride_polls")
 
-    The history goes to ``table_path`` partitioned by UTC date (only the dates
-    present are replaced); ``reports_path`` receives the quarantined files, the
-    parks without a zone, the unusable zone rows and the stage counts. Input
-    files are only read.
+
+def type_collected(rows: DataFrame) -> DataFrame:
+    """Typed observations from what the collection job wrote, as typing its CSV lines would give them."""
+    typed = rows.withColumns({
+        "last_update": instant_from_text("last_update"),
+        "is_open": F.coalesce("is_open", F.lit(True)),
+        **{c: F.coalesce(c, F.lit(0).cast("long")) for c in cleaning.NUMBER_COLUMNS},
+    })
+    return cleaning.drop_bad_timestamps(typed).select(*OBSERVATION_COLUMNS)
+
+
+def run_consolidation(
+    spark: SparkSession,
+    source_dir: str,
+    table_path: str,
+    reports_path: str,
+    csv_dir: str | None = None,
+    collected_dir: str | None = None,
+) -> None:
+    """The daily job: fold newly landed lines into the history and write the audit reports.
+
+    New lines are the ``ride_polls`` table of ``source_dir`` or the CSV files
+    under ``csv_dir``, and the rows that the collection job wrote to
+    ``collected_dir``. The first run starts from ``wait_history`` if
+    ``source_dir`` has it; later ones continue from ``table_path`` and the
+    observations kept beside it, and rewrite only the UTC dates with new rows,
+    or all if the zone table changed. Lines seen before change nothing.
+    ``reports_path`` gets the quarantined files, the parks without a zone, the
+    unusable zone rows and the stage counts. Input files are only read.
     """
-    write_consolidated(consolidate_wait_history(spark, source_dir), table_path)
-    reports = reports_path.rstrip("/")
-    poll_file_quarantine(spark, source_dir).filter("quarantined").write.mode("overwrite").parquet(
-        f"{reports}/quarantined_files")
-    unmapped_park_rows(spark, source_dir).write.mode("overwrite").parquet(f"{reports}/unmapped_parks")
-    invalid_park_zones(spark, source_dir).write.mode("overwrite").parquet(f"{reports}/invalid_zones")
-    consolidation_stage_counts(spark, source_dir).write.mode("overwrite").parquet(f"{reports}/stage_counts")
+    ensure_utc(spark)
+    raw = read_landed_lines(spark, source_dir, csv_dir)
+    typed = cleaning.type_poll_lines(raw).select(*OBSERVATION_COLUMNS)
+    if collected_dir:
+        typed = typed.unionByName(type_collected(spark.read.parquet(collected_dir)))
+    zone_table = usable_zones(spark, source_dir)
+    store = f"{table_path.rstrip('/')}_observations"
+    seed_history(spark, store, table_path, read_optional_table(spark, table_path_of(source_dir, "wait_history"), WAIT_HISTORY), zone_table)
+    touched = append_observations(spark, store, typed)
+    rebuild_consolidated(spark, store, table_path, zone_table, touched)
+    reports = {
+        "quarantined_files": quarantined_files(raw).filter("quarantined"),
+        "unmapped_parks": unmapped_rows(typed, read_table(spark, source_dir, "park_zones")),
+        "invalid_zones": invalid_park_zones(spark, source_dir),
+        "stage_counts": stage_counts(raw, _read_store(spark, store, touched), zone_table),
+    }
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{reports_path.rstrip('/')}/{name}")
 
 
 def raw_to_park_wait_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Flagship end to end: consolidate new lines, clean, mean and longest wait per park.
 
-    The consolidated table is written once, as Parquet in a fresh folder
-    under the shared checkpoint folder, before it is analysed: the analysis
-    reads it three times (edge-day bounds, ride-day counts, the rows
-    themselves), each read prunes to the columns it needs, and the
-    consolidation is the expensive part. This is the production order:
-    consolidate, then report.
+    The five columns that the analysis needs are checkpointed: it reads them
+    three times, and the consolidation is the expensive part.
     """
-    table = f"{new_work_dir(spark, 'consolidated')}/history"
-    consolidate_wait_history(spark, source_dir).write.parquet(table)
-    consolidated = spark.read.schema(WAIT_HISTORY).parquet(table)
+    checkpoint_root(spark)
+    needed = ["park_name", "ride_name", "local_date", "is_open", "wait_time"]
+    consolidated = consolidate_wait_history(spark, source_dir).select(*needed).checkpoint()
     return wait_stats(clean_dataset(consolidated), ["park_name"])
 
 
 def consolidation_stage_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Row counts before and after each consolidation stage.
+    """Row counts before and after each consolidation stage."""
+    raw, hist, zone_table = _inputs(spark, source_dir)
+    return stage_counts(raw, history.merge_history_rows(hist, cleaning.type_poll_lines(raw)), zone_table)
+
+
+def stage_counts(raw: DataFrame, merged: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """Rows after each stage, from the raw lines and the observations they were merged into.
 
     Two aggregates cover all six stages: one over the raw lines, one over the
     merged rows with a flag per later stage.
     """
-    raw, hist, zone_table = _inputs(spark, source_dir)
     parsed = instant_from_text(null_marker("last_update"))
     raw_counts = raw.agg(
         F.count(F.lit(1)).alias("raw_lines"),
         F.count(F.when(parsed.isNotNull(), F.lit(1))).alias("typed"),
     )
-    merged = history.merge_history_rows(hist, cleaning.type_poll_lines(raw))
     snapshots = cleaning.open_snapshot_keys(merged).withColumn("_snapshot_ok", F.lit(True))
     snapshot_ok = F.coalesce(F.col("_snapshot_ok"), F.lit(False))
     land_ok = ~F.coalesce(F.col("land_name").endswith(F.lit("(Closed)")), F.lit(False))
-    z = small_side(zone_table.select(F.col("park_name").alias("_zone_park"), "timezone"))
+    z = zone_table.select(F.col("park_name").alias("_zone_park"), "timezone")
     flagged = (
         merged.join(snapshots, ["last_update", "park_name"], "left")
         .join(z, F.lower(F.col("park_name")) == z["_zone_park"], "left")
@@ -184,7 +221,11 @@ def poll_file_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     files are only read.
     """
     ensure_utc(spark)
-    raw = read_table(spark, source_dir, "ride_polls")
+    return quarantined_files(read_table(spark, source_dir, "ride_polls"))
+
+
+def quarantined_files(raw: DataFrame) -> DataFrame:
+    """The same for any collector lines with their ``source_file``."""
     text = F.col("last_update")
     header = F.coalesce(text == F.lit(HEADER_TEXT), F.lit(False))
     parsed = instant_from_text(null_marker("last_update")).isNotNull()
@@ -200,8 +241,12 @@ def poll_file_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmapped_park_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Polled park spellings without a time zone, with their usable row counts and time span."""
-    typed = typed_poll_rows(spark, source_dir).filter(F.col("park_name").isNotNull())
-    missing = zones.unmapped_parks(typed, read_table(spark, source_dir, "park_zones"))
+    return unmapped_rows(typed_poll_rows(spark, source_dir), read_table(spark, source_dir, "park_zones"))
+
+
+def unmapped_rows(typed: DataFrame, zone_table: DataFrame) -> DataFrame:
+    """The same for any typed observations."""
+    missing = zones.unmapped_parks(typed.filter(F.col("park_name").isNotNull()), zone_table)
     return missing.groupBy("park_name").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("last_update").alias("first_update"),
@@ -272,11 +317,14 @@ def append_keyed_history(typed_lines: DataFrame, keyed_path: str) -> int:
     """
     spark = typed_lines.sparkSession
     checkpoint_root(spark)
-    existing = read_optional_table(spark, keyed_path, TYPED_POLL)
-    new = history.merge_history_keyed(existing, typed_lines.select(*TYPED_POLL.names)).checkpoint(eager=True)
+    lines = _with_utc_date(typed_lines.select(*TYPED_POLL.names))
+    dates = [r[0] for r in lines.select(UTC_DATE).distinct().collect()]
+    dated = T.StructType([*TYPED_POLL.fields, T.StructField(UTC_DATE, T.DateType())])
+    existing = read_optional_table(spark, keyed_path, dated).filter(F.col(UTC_DATE).isin(dates))
+    new = history.merge_history_keyed(existing, lines).checkpoint(eager=True)
     n = new.count()
     if n:
-        new.write.mode("append").parquet(keyed_path)
+        write_partitioned(new, keyed_path, [UTC_DATE])
     return n
 
 
@@ -294,6 +342,12 @@ def _with_utc_date(df: DataFrame) -> DataFrame:
     return df.withColumn(UTC_DATE, F.to_date("last_update"))
 
 
+def _read_store(spark: SparkSession, store_path: str, dates: list | None = None) -> DataFrame:
+    """Stored observations, of some UTC dates only if given; none if nothing was stored yet."""
+    store = read_optional_table(spark, store_path, STORE_SCHEMA)
+    return store if dates is None else store.filter(F.col(UTC_DATE).isin(dates))
+
+
 def append_observations(spark: SparkSession, store_path: str, observations: DataFrame) -> list:
     """Append the unseen typed observations to the store; return the UTC dates touched.
 
@@ -308,28 +362,54 @@ def append_observations(spark: SparkSession, store_path: str, observations: Data
     if not dates:
         return []
     batch = _with_utc_date(observations.select(*OBSERVATION_COLUMNS)).dropDuplicates()
-    if table_exists(spark, store_path):
-        existing = spark.read.parquet(store_path).filter(F.col(UTC_DATE).isin(dates))
-        batch = batch.join(existing, history.null_safe_match(batch, existing, OBSERVATION_COLUMNS), "left_anti")
-    write_partitioned(batch, store_path, [UTC_DATE], "append", WITHIN_DATE)
+    existing = _read_store(spark, store_path, dates)
+    batch = batch.join(existing, history.null_safe_match(batch, existing, OBSERVATION_COLUMNS), "left_anti")
+    write_partitioned(batch, store_path, [UTC_DATE], "append")
     return dates
 
 
 def rebuild_consolidated(spark: SparkSession, store_path: str, table_path: str, zone_table: DataFrame,
                          dates: list | None = None) -> None:
-    """Recompute the consolidated table from the store for ``dates`` (all dates when None)."""
-    store = spark.read.parquet(store_path)
-    if dates is not None:
-        if not dates:
-            return
-        store = store.filter(F.col(UTC_DATE).isin(dates))
-    rebuilt = consolidate_observations(store, zone_table)
-    overwrite_partitions(rebuilt, table_path, [UTC_DATE], WITHIN_DATE)
+    """Recompute the consolidated table from the store for ``dates`` (all dates when None).
+
+    A date that has no rows any more keeps one blank row, which
+    :func:`read_consolidated` leaves out: a partition can be replaced but not
+    removed.
+    """
+    if dates is None:
+        rebuilt = consolidate_observations(_read_store(spark, store_path), zone_table)
+        write_partitioned(rebuilt, table_path, [UTC_DATE], "overwrite")
+    elif dates:
+        rebuilt = consolidate_observations(_read_store(spark, store_path, dates), zone_table).persist()
+        try:
+            left = {r[0] for r in rebuilt.select(UTC_DATE).distinct().collect()}
+            blank = spark.createDataFrame([(d,) for d in dates if d not in left], f"{UTC_DATE} date")
+            overwrite_partitions(rebuilt.unionByName(blank, allowMissingColumns=True), table_path, [UTC_DATE])
+        finally:
+            rebuilt.unpersist()
+
+
+def seed_history(spark: SparkSession, store_path: str, table_path: str, history_df: DataFrame, zone_table: DataFrame) -> None:
+    """Start the store and the table from an earlier history, once; rebuild the table when the zones changed.
+
+    A marker beside the store, written last, tells that this is done and for
+    which zones. A start that was interrupted is repeated, which changes
+    nothing that was finished.
+    """
+    marker = f"{store_path}_seeded"
+    zones_now = zone_table.agg(F.count(F.lit(1)).alias("parks"), F.coalesce(F.sum(F.xxhash64("park_name", "timezone") % (1 << 32)), F.lit(0)).alias("digest")).first()
+    seeded = read_optional_table(spark, marker, T.StructType([T.StructField(c, T.LongType()) for c in ("parks", "digest")])).first()
+    if seeded == zones_now:
+        return
+    if seeded is None:
+        append_observations(spark, store_path, history_df)
+    rebuild_consolidated(spark, store_path, table_path, zone_table)
+    spark.createDataFrame([tuple(zones_now)], "parks long, digest long").write.mode("overwrite").parquet(marker)
 
 
 def read_consolidated(spark: SparkSession, table_path: str) -> DataFrame:
     """The consolidated table written by the incremental jobs, in history column order."""
-    return spark.read.parquet(table_path).select(*HISTORY_COLUMNS)
+    return read_optional_table(spark, table_path, TABLE_SCHEMA).filter("last_update IS NOT NULL").select(*HISTORY_COLUMNS)
 
 
 def poll_date_of_file(source_file: str = "source_file"):
@@ -347,32 +427,33 @@ def replay_daily(
 ) -> DataFrame:
     """Run the consolidation once per poll date, each run feeding the next.
 
-    Progress is recorded per date in ``work_dir/progress``; a restarted replay
-    skips the dates already done, and re-running a date changes nothing. The
-    per-date lists are the only values that reach the driver (one per date).
-    Returns ``(poll_date, rows_after)``.
+    The typed lines are written once, partitioned by poll date, and each run
+    reads its own. Progress is recorded per date in ``work_dir/progress``; a
+    restarted replay skips the dates already done, and re-running a date
+    changes nothing. Only lists of dates reach the driver. Returns
+    ``(poll_date, rows_after)``.
     """
-    store, table, progress = f"{work_dir}/observations", f"{work_dir}/consolidated", f"{work_dir}/progress"
-    if not table_exists(spark, table):
-        append_observations(spark, store, history_df)
-        rebuild_consolidated(spark, store, table, zone_table)
-    done = set()
-    if table_exists(spark, progress):
-        done = {r[0] for r in spark.read.parquet(progress).select("poll_date").collect()}
-    lines = raw_lines.withColumn("_poll_date", poll_date_of_file())
-    poll_dates = sorted(
-        (r[0] for r in lines.select("_poll_date").distinct().collect()),
-        key=lambda d: (d is None, d),
-    )
-    for day in poll_dates:
-        if day in done:
-            continue
-        day_lines = lines.filter(F.col("_poll_date").eqNullSafe(F.lit(day)))
-        touched = append_observations(spark, store, cleaning.type_poll_lines(day_lines))
-        rebuild_consolidated(spark, store, table, zone_table, touched)
-        n = spark.read.parquet(table).count()
-        spark.createDataFrame([(day, n)], "poll_date date, rows_after bigint").write.mode("append").parquet(progress)
-    return spark.read.parquet(progress)
+    store, table, progress, landed = (f"{work_dir}/{x}" for x in ("observations", "consolidated", "progress", "lines"))
+    seed_history(spark, store, table, history_df, zone_table)
+    recorded = T.StructType([T.StructField("poll_date", T.DateType()), T.StructField("rows_after", T.LongType())])
+    done = {r.poll_date for r in read_optional_table(spark, progress, recorded).collect()}
+    dated = raw_lines.withColumn("poll_date", poll_date_of_file())
+    poll_dates = sorted((r[0] for r in dated.select("poll_date").distinct().collect()), key=lambda d: (d is None, d))
+    left = [day for day in poll_dates if day not in done]
+    if left:
+        typed = cleaning.type_poll_lines(dated).select(*OBSERVATION_COLUMNS, "poll_date")
+        write_partitioned(typed, landed, ["poll_date"], "overwrite")
+    lines = read_optional_table(spark, landed, T.StructType([*STORE_SCHEMA.fields[:-1], recorded["poll_date"]]))
+    rows = read_consolidated(spark, table).count() if left else 0
+    for day in left:
+        batch = lines.filter(F.col("poll_date").eqNullSafe(F.lit(day)))
+        touched = [r[0] for r in batch.select(F.to_date("last_update")).distinct().collect()]
+        rows_of = lambda: read_optional_table(spark, table, TABLE_SCHEMA).filter(F.col(UTC_DATE).isin(touched) & F.col("last_update").isNotNull()).count()
+        before = rows_of()
+        rebuild_consolidated(spark, store, table, zone_table, append_observations(spark, store, batch))
+        rows += rows_of() - before
+        spark.createDataFrame([(day, rows)], recorded).write.mode("append").parquet(progress)
+    return read_optional_table(spark, progress, recorded)
 
 
 def daily_replay_consolidation(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
