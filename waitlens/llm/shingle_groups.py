@@ -128,7 +128,7 @@ def _tokens_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
             rows = [{"digest": digest(t), "tokens": t.view(np.int64)} for t in shingle_sets(batch.to_pylist(), n)]
             yield pa.array(rows, kind)
 
-    some = docs.where("doc_id is not null").where(asked(F.col("doc_id"))).join(wanted.select("doc_id").distinct(), "doc_id")
+    some = docs.where("doc_id is not null").where(asked(F.col("doc_id")))
     found = some.select(tokens(F.col("text")).alias("t")).select("t.*")
     return found.join(wanted.select("digest").distinct(), "digest").dropDuplicates(["digest"])
 
@@ -152,39 +152,50 @@ def link_sets(sets: DataFrame, members: DataFrame, percent: int, work: str) -> D
     shares = members.groupBy("digest").agg(F.count(F.lit(1)).alias("shared"))
     ranked = members.join(shares, "digest").groupBy("part").agg(F.max(F.struct("shared", "digest")).alias("leader"))
     leaders = members.join(ranked, "part").groupBy("digest").agg(F.max("leader").getField("digest").alias("leader"))
-    near = save(_linked(leaders.where("digest != leader").select(F.col("digest").alias("a"), F.col("leader").alias("b")), sets, percent), "near")
+    # How each set differs from its leader: tokens of its own, and those it lacks (with all bits flipped).
+    centres = sets.select(F.col("digest").alias("leader"), F.col("tokens").alias("centre"))
+    lacks = F.transform(F.array_except("centre", "tokens"), lambda t: F.bitwise_not(t))
+    family = save(
+        leaders.join(sets, "digest").join(centres, "leader").select(
+            "digest", "leader", F.size("tokens").alias("size"), F.size("centre").alias("leader_size"), F.concat(F.array_except("tokens", "centre"), lacks).alias("apart")
+        ),
+        "family",
+    )
+    # Sets of sizes p and q that differ in d tokens have (p + q - d) / 2 in common and (p + q + d) / 2 in all.
+    both = F.col("size") + F.col("leader_size")
+    linked = 100 * (both - F.size("apart")) >= percent * (both + F.size("apart"))
+    near = save(family.where(linked & (F.col("digest") != F.col("leader"))).select(F.col("digest").alias("a"), F.col("leader").alias("b")), "near")
     roots = components(near)
-    grouped = (
-        leaders.join(near.select(F.col("a").alias("digest"), F.lit(True).alias("near")), "digest", "left")
+    grouped = save(
+        family.select("digest", "leader", "size", linked.alias("core"))
         .join(roots.withColumnRenamed("node", "digest"), "digest", "left")
-        .select(
-            "digest",
-            F.coalesce("component", "digest").alias("root"),
-            (F.coalesce("near", F.lit(False)) | (F.col("digest") == F.col("leader"))).alias("core"),
-            "leader",
-        )
-        .withColumn("group", F.xxhash64("leader", "core"))
+        .select("digest", "leader", "size", "core", F.coalesce("component", "digest").alias("root"), F.xxhash64("leader", "core").alias("group")),
+        "grouped",
     )
-    grouped = save(grouped.join(sets.select("digest", F.size("tokens").alias("size")), "digest"), "grouped")
 
     by_part = members.join(grouped, "digest")
     groups_of_part = by_part.select("part", F.col("group").alias("other"), F.col("core").alias("other_core"), F.when(F.col("core"), F.col("root")).alias("other_root")).distinct()
     # A rest asks cores; between two of a kind, one side asks.
     asks = F.when(F.col("core") == F.col("other_core"), F.col("group") <= F.col("other")).otherwise(F.col("other_core"))
     asked = by_part.join(groups_of_part, "part").where(asks & (F.col("other_root").isNull() | (F.col("other_root") != F.col("root"))))
-    asked = save(asked.select("digest", "group", "size", "other").distinct(), "asked")
+    asked = save(asked.select("digest", "group", "size", "other").distinct().withColumn("ask", 1 + F.monotonically_increasing_id()), "asked")
 
-    # The matrix: in how many sets of a group each token is.
+    # The matrix: in how many sets of a group each token is. One hash stands for group and token; if two are equal, a set counts as
+    # better covered than it is, and its group is opened in vain.
     wanted = grouped.join(asked.select(F.col("other").alias("group")).distinct(), "group")
-    matrix = wanted.join(sets, "digest").select(F.col("group").alias("other"), F.explode("tokens").alias("token")).groupBy("other", "token").agg(F.count(F.lit(1)).alias("held"))
+    matrix = wanted.join(sets, "digest").select("group", F.explode("tokens").alias("token")).groupBy(F.xxhash64("group", "token").alias("cell")).agg(F.count(F.lit(1)).alias("held"))
     smallest = wanted.groupBy(F.col("group").alias("other")).agg(F.min("size").alias("least"))
+    # A set does not cover itself: asked about its own group (a negative number), it needs tokens that another member has.
+    numbered = asked.select("digest", "other", F.when(F.col("group") == F.col("other"), -F.col("ask")).otherwise(F.col("ask")).alias("ask"))
     covered = (
-        asked.join(sets, "digest")
-        .select("digest", "other", "size", (F.col("group") == F.col("other")).alias("own"), F.explode("tokens").alias("token"))
-        .join(matrix, ["other", "token"])
-        .where(~F.col("own") | (F.col("held") > 1))  # a set does not cover itself
-        .groupBy("digest", "other", "size")
+        numbered.join(sets, "digest")
+        .select("ask", "other", F.explode("tokens").alias("token"))
+        .select("ask", F.xxhash64("other", "token").alias("cell"))
+        .join(matrix, "cell")
+        .where("ask > 0 or held > 1")
+        .groupBy(F.abs("ask").alias("ask"))
         .agg(F.count(F.lit(1)).alias("covered"))
+        .join(asked, "ask")
         .join(smallest, "other")
     )
     partner = F.greatest(F.col("least"), F.ceil(F.col("size") * percent / 100))
@@ -196,11 +207,11 @@ def link_sets(sets: DataFrame, members: DataFrame, percent: int, work: str) -> D
     mine = passing.where("leader != other_leader").select("digest", "root", "other").join(members, "digest")
     theirs = by_part.select("part", F.col("group").alias("other"), F.col("digest").alias("b"), F.col("root").alias("b_root"))
     pairs = mine.join(theirs, ["part", "other"]).where("root != b_root").select(F.col("digest").alias("a"), "b")
-    pairs = pairs.union(_family_pairs(passing.where("leader = other_leader"), grouped, sets, percent))
+    pairs = pairs.union(_family_pairs(passing.where("leader = other_leader"), grouped, family, percent))
     return near.union(_linked(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent))
 
 
-def _family_pairs(passing: DataFrame, grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _family_pairs(passing: DataFrame, grouped: DataFrame, family: DataFrame, percent: int) -> DataFrame:
     """Pairs that may link between sets of one leader, of which the first does not link with the leader.
 
     A set's deviations are the tokens by which it differs from the leader ``c``;
@@ -212,12 +223,8 @@ def _family_pairs(passing: DataFrame, grouped: DataFrame, sets: DataFrame, perce
     """
     asking = passing.select("digest", "other", "root").withColumn("asks", F.lit(True))
     opened = grouped.join(passing.select(F.col("other").alias("group")).distinct(), "group").select("digest", F.col("group").alias("other"), "root").withColumn("asks", F.lit(False))
-    some = asking.union(opened).select("digest").distinct().join(grouped.select("digest", "leader", "size"), "digest")
-    leaders = sets.select(F.col("digest").alias("leader"), F.col("tokens").alias("centre"))
-    apart = some.join(sets, "digest").join(leaders, "leader").select(
-        "digest", "leader", "size", F.concat(F.array_except("tokens", "centre"), F.transform(F.array_except("centre", "tokens"), lambda t: F.bitwise_not(t))).alias("apart")
-    )
-    deviations = apart.select("digest", "leader", "size", F.size("apart").alias("n"), F.explode("apart").alias("token"))
+    some = asking.select("digest").union(opened.select("digest")).distinct()
+    deviations = some.join(family, "digest").select("digest", "leader", "size", F.size("apart").alias("n"), F.explode("apart").alias("token"))
     usual = deviations.groupBy("leader", "token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")  # what one set has alone, no pair shares
     order = Window.partitionBy("digest").orderBy(F.col("held").desc(), "token")
     # Counted from the commonest one, so that deviations of one set alone need no row.
