@@ -91,12 +91,6 @@ def drop_closed_days(df: DataFrame, closed_days: DataFrame) -> DataFrame:
     return df.join(closed_days.select(*RIDE_DAY), RIDE_DAY, "left_anti").select(*df.columns)
 
 
-def drop_never_open(df: DataFrame, never_open: DataFrame) -> DataFrame:
-    """Remove the observations of never-open (ride_name, park_name) pairs."""
-    pairs = never_open.select("ride_name", "park_name")
-    return df.join(pairs, ["ride_name", "park_name"], "left_anti").select(*df.columns)
-
-
 def removed_ride_days(counts: DataFrame) -> DataFrame:
     """Ride-days the clean dataset drops: closed all day, or of a never-open ride in that park.
 
