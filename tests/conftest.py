@@ -14,6 +14,8 @@ from pathlib import Path
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+# Python workers of the session import the library too.
+os.environ["PYTHONPATH"] = sys.path[0]
 os.environ["TZ"] = "UTC"
 time.tzset()
 
