@@ -64,8 +64,9 @@ def part_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of the parts of a set. Sets with a similarity of at least ``percent`` have one in common.
 
     Partners are in the same band of sizes or the next, so a set is cut for
-    both. Where a part is empty it could be the only common one; such sets also
-    give their lowest tokens, of which linked sets share one.
+    both. Every differing token spoils one part, so a set with more filled parts
+    than it can differ in from a partner has one in common with it. Other sets
+    also give their lowest tokens, of which linked sets share one.
     """
     n = len(tokens)
     if not n:
@@ -79,7 +80,8 @@ def part_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
         at = np.concatenate([[0], np.searchsorted(tokens, cuts), [n]])
         full = at[1:] > at[:-1]
         found.append(mix(sums[at[1:]] - sums[at[:-1]] + salts)[full])
-        if not full.all():
+        largest = min(n * 100 // percent, _band(b, percent)[1])
+        if full.sum() <= (n + largest) * (100 - percent) // (100 + percent):
             lowest = tokens[: n - (n * percent + 99) // 100 + 1]
             found.append(mix(lowest * np.uint64(BASE) + np.uint64(b)))
     return np.unique(np.concatenate(found))
