@@ -223,8 +223,12 @@ def _family_pairs(passing: DataFrame, grouped: DataFrame, family: DataFrame, per
     all but ``r * (|x| + |y|)`` of ``x``'s. So they meet among the rarest of their
     deviations, which spares sets that only have the bulk of the family in common.
     """
-    asking = passing.select("digest", "other", "root").withColumn("asks", F.lit(True))
-    opened = grouped.join(passing.select(F.col("other").alias("group")).distinct(), "group").select("digest", F.col("group").alias("other"), "root").withColumn("asks", F.lit(False))
+    asking = passing.select("digest", "other", "root")
+    opened = grouped.join(passing.select(F.col("other").alias("group")).distinct(), "group").select("digest", F.col("group").alias("other"), "root")
+    # Two linked sets are about as far from the leader: their distances differ by at most what they may differ in.
+    n, reach = F.size("apart"), F.floor(F.col("size") * (100 - percent) / percent)
+    span = asking.join(family, "digest").groupBy("other").agg(F.min(n - reach).alias("low"), F.max(n + reach).alias("high"))
+    opened = opened.join(family.select("digest", n.alias("n")), "digest").join(span, "other").where("n between low and high").select("digest", "other", "root")
     some = asking.select("digest").union(opened.select("digest")).distinct()
     deviations = some.join(family, "digest").select("digest", "leader", "size", F.size("apart").alias("n"), F.explode("apart").alias("token"))
     usual = deviations.groupBy("leader", "token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")  # what one set has alone, no pair shares
