@@ -41,6 +41,8 @@ END_ID = 2
 #: Documents whose ids train the dictionary, and its size in bytes.
 TRAINING_DOCUMENTS = 2_000
 DICTIONARY_BYTES = 64 << 10
+#: Chunks of text whose ids a Python worker remembers, at most twice as many.
+REMEMBERED = 80_000
 #: Compressed bytes and documents after which a shard row ends.
 SHARD_BYTES = 1 << 20
 SHARD_DOCUMENTS = 4_096
@@ -83,7 +85,7 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
         self.letters = dict(enumerate(_byte_letters()))
-        self.chunks = Memo(self.encode_chunk)
+        self.chunks = Memo(self.encode_chunk, REMEMBERED)
 
     def encode_chunk(self, chunk: str) -> bytes:
         if chunk.isalpha() and (chunk.isascii() or unicodedata.is_normalized("NFC", chunk) and not _CONTEXT.search(chunk)):
