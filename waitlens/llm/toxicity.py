@@ -111,7 +111,7 @@ def learn(texts: Sequence[str], labels: Sequence[int], base_rate: float | None =
             x.T @ off + 1e-5 * machine.weights,
             x.T @ (off[:, None] * sums) - (x.T @ off)[:, None] * machine.factors + 1e-4 * machine.factors,
         )
-        rate = 0.05 / np.sqrt(1 + step / 50)
+        rate = 0.15 / np.sqrt(1 + step / 50)
         for value, slope, (first, second) in zip((machine.weights, machine.factors), slopes, (moments[:2], moments[2:])):
             first += 0.1 * (slope - first)
             second += 0.01 * (slope**2 - second)
