@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from waitlens.llm.components import components
 from waitlens.llm.membership import membership
-from waitlens.llm.tables import read
+from waitlens.llm.tables import read, store
 from waitlens.llm.words import BASE, Words, blocks, mix, shingle_hashes
 from waitlens.session import new_work_dir
 
@@ -119,19 +119,16 @@ def _tokens_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """``digest`` and ``tokens`` of the wanted sets (``doc_id``, ``digest``), from their documents' texts."""
     may_be = membership(wanted, "doc_id")
 
-    @F.arrow_udf("boolean")
-    def asked(ids: pa.Array) -> pa.Array:
-        return pa.array(may_be(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)))
-
     @F.arrow_udf("struct<digest: long, tokens: array<long>>")
-    def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def tokens(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         kind = pa.struct([("digest", pa.int64()), ("tokens", pa.list_(pa.int64()))])
-        for batch in batches:
-            rows = [{"digest": digest(t), "tokens": t.view(np.int64)} for t in shingle_sets(batch.to_pylist(), n)]
+        for ids, texts in batches:
+            asked = may_be(ids.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64))
+            found = shingle_sets(texts.filter(pa.array(asked)).to_pylist(), n)
+            rows = [{"digest": digest(t), "tokens": t.view(np.int64)} if a and (t := next(found)) is not None else None for a in asked]
             yield pa.array(rows, kind)
 
-    some = docs.where("doc_id is not null").where(asked(F.col("doc_id")))
-    found = some.select(tokens(F.col("text")).alias("t")).select("t.*")
+    found = docs.where("doc_id is not null").select(tokens("doc_id", "text").alias("t")).where("t is not null").select("t.*")
     return found.join(wanted.select("digest").distinct(), "digest").dropDuplicates(["digest"])
 
 
@@ -148,8 +145,7 @@ def link_sets(sets: DataFrame, members: DataFrame, percent: int, work: str) -> D
     ``sets`` has ``digest`` and ``tokens``; ``members`` has ``part`` and
     ``digest`` for each part that sets have in common.
     """
-    spark = sets.sparkSession
-    save = lambda df, name: (df.write.parquet(f"{work}/{name}"), spark.read.parquet(f"{work}/{name}"))[1]
+    save = lambda df, name: store(df, f"{work}/{name}")
     # The leader of a part is the set that has most parts in common with others; a set follows the best leader of its parts.
     shares = members.groupBy("digest").agg(F.count(F.lit(1)).alias("shared"))
     ranked = members.join(shares, "digest").groupBy("part").agg(F.max(F.struct("shared", "digest")).alias("leader"))
@@ -254,14 +250,12 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     work = new_work_dir(spark, "shingles")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    _describe(docs, words, percent).write.parquet(f"{work}/described")
-    described = spark.read.parquet(f"{work}/described")
+    described = store(_describe(docs, words, percent), f"{work}/described")
     some = described.where("doc_id is not null and n_shingles > 0")
 
     parts = some.select("digest", F.explode("parts").alias("part"))
     common = parts.groupBy("part").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high").select("part")
-    common.write.parquet(f"{work}/common")
-    common = spark.read.parquet(f"{work}/common")
+    common = store(common, f"{work}/common")
     may_be = membership(common, "part")
 
     @F.arrow_udf("array<long>")
@@ -272,13 +266,11 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return pa.ListArray.from_arrays(upto[ends].astype(np.int32), pa.array(values[: ends[-1]][held]))
 
     members = some.select("digest", F.explode(shared(F.col("parts"))).alias("part")).join(common, "part").distinct()
-    members.write.parquet(f"{work}/members")
-    members = spark.read.parquet(f"{work}/members")
+    members = store(members, f"{work}/members")
     first = some.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     wanted = first.join(members.select("digest").distinct(), "digest")
-    wanted.write.parquet(f"{work}/wanted")
-    _tokens_of(docs, spark.read.parquet(f"{work}/wanted"), words).write.parquet(f"{work}/sets")
-    links = link_sets(spark.read.parquet(f"{work}/sets"), members, percent, f"{work}/links")
+    sets = store(_tokens_of(docs, store(wanted, f"{work}/wanted"), words), f"{work}/sets")
+    links = link_sets(sets, members, percent, f"{work}/links")
 
     groups = components(links)
     joined = first.join(groups.withColumnRenamed("node", "digest"), "digest", "left").withColumn("component", F.coalesce("component", "digest"))

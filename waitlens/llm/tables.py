@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,20 @@ def read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(source_dir, name))
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and read it back, which cuts its lineage, and let go of the shuffle files behind it.
+
+    Spark deletes those when the driver's JVM collects its garbage, which in a
+    large heap may be long after the disks are full.
+    """
+    spark = df.sparkSession
+    df.write.parquet(path)
+    del df
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)
+
+
 def fold(key: str, folds: int) -> Column:
     """A row's fold, from the CRC-32 of its key as text; null keys are in fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))
