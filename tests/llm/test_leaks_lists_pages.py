@@ -69,6 +69,38 @@ def test_main_text_of_a_page():
     assert html_blocks.main_text(PAGE).split("\n\n") == ["A title & more", "First bold words, with a link inside.", "Second paragraph… a < b next line", "Last."]
 
 
+def test_articles_inside_marked_elements():
+    """Pages made up for the test."""
+    body = "<h1>On the tides</h1><p>The sea rises and falls twice a day, and the moon is the reason for most of it.</p><p>The sun has a share too.</p>"
+    want = ["On the tides", "The sea rises and falls twice a day, and the moon is the reason for most of it.", "The sun has a share too."]
+    menu, side = "<nav><a href=/>Home</a></nav>", "<div class='sidebar'><p>Ten more stories that you may like to read.</p></div>"
+    article = f"<article>{body}</article>"
+    comments = "<div id=comments><article><p>What a fine text this is, thank you.</p></article></div>"
+    for page in (
+        f'<div class="layout has-sidebar">{menu}{article}{side}</div>',
+        f'<div class="sidebar-right">{menu}{article}{side}{comments}</div>',
+        f'<div class="comments-open"><main>{body}</main>{side}</div>',
+        f"<form id=aspnetForm action=/>{menu}{article}{side}</form>",
+        f"<form action=/>{menu}<div>{body}</div></form>",
+        f'<div class="widget">{menu}<div>{body}</div></div>',
+        f"<nav><a href=/>Home</a>{article}",
+        f'<main><div class="with-header nav-layout">{article}</div>{comments}</main>',
+        f'<article><div class="article-body sidebar-left">{body}</div></article>',
+    ):
+        assert html_blocks.main_text(page).split("\n\n") == want, page
+
+
+def test_parts_of_articles_with_marked_names():
+    """Pages made up for the test."""
+    page = """<article><div class="article-header"><h1>Sorting lists</h1></div><p>Some lists are sorted faster than others, and this text says why.</p>
+<h2 id="related-work">Related work</h2><p>Others wrote on it before.</p><section id="search-trees"><h2>Search trees</h2><p>Trees keep their keys in order.</p></section>
+<section id="privacy"><h2>Privacy</h2><p>Keys can be secret.</p></section><div id="related-posts"><p>Read our other stories on lists.</p></div></article>"""
+    assert html_blocks.main_text(page).split("\n\n") == [
+        "Sorting lists", "Some lists are sorted faster than others, and this text says why.", "Related work", "Others wrote on it before.",
+        "Search trees", "Trees keep their keys in order.", "Privacy", "Keys can be secret.",
+    ]
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "<p>", "<p>One plain paragraph of text without anything around it.", "<script>x", "<!-- open", "<div" * 500, "<article>" + "<p>word words</p>" * 20_000 + "</article>"]
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id long, html string").select("page_id", html_blocks.extract("html").alias("t")).orderBy("page_id").collect()

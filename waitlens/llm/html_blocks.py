@@ -4,7 +4,8 @@ A page is cut at block-level tags into runs of text. Each block has its number
 of words and its link density (the share of its words inside links), the same
 of the blocks before and after it, and what its open elements say about it. A
 decision tree, grown from the small labelled table below, keeps the blocks of
-the article.
+the article. An element whose tag looks like surroundings (a menu, a sidebar, a
+form) doesn't count as such where it holds the article.
 
 Null, empty and tag-only pages give an empty text. Character references are
 decoded, white space within a block becomes one space, and kept blocks are
@@ -41,6 +42,21 @@ ASIDE_WORDS = {
     "notice", "notification", "pager", "pagination", "popup", "privacy", "promo", "promotion", "recommended", "related", "replies", "reply", "share",
     "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "widgets", "complementary", "contentinfo", "search",
 }
+#: Those of them that name parts of a layout, so they often stand on an element around everything.
+LAYOUT_WORDS = {"banner", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation", "search", "sidebar", "toolbar", "widget", "widgets"}
+#: Words that tell what a page has or lacks elsewhere, as in "has-sidebar", and words for an article, whose header is its heading.
+STATE_WORDS = {"has", "no", "with", "without"}
+ARTICLE_WORDS = {"article", "entry", "post", "story"}
+#: An id in an article is often made from a heading ("related-work", "privacy"). It marks surroundings if it has
+#: only words of ASIDE_WORDS and these, and not just words that are subjects of texts too.
+PLAIN_WORDS = {
+    "area", "article", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "form", "inner", "left", "link", "links", "list", "main",
+    "page", "post", "posts", "primary", "respond", "right", "secondary", "section", "site", "slot", "stories", "thread", "top", "wrap", "wrapper",
+}
+SUBJECT_WORDS = {
+    "advertising", "consent", "cookies", "copyright", "disclaimer", "menu", "navigation", "notice", "notification", "pagination", "privacy", "promotion", "search", "sharing", "social",
+}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 TEXT_ELEMENTS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "figcaption", "dd", "dt"}
 MAIN_ELEMENTS = {"article", "main"}
 
@@ -49,7 +65,7 @@ TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[!?a-zA-Z/][^>]*+(?:>|\Z)",
     re.DOTALL,
 )
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
 HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
 
@@ -136,40 +152,103 @@ def block_tree() -> Node:
     return grow(list(LABELLED))
 
 
+#: What the tag of an element says of its text: nothing, part of a layout, other texts than the article, surely surroundings, never shown.
+PLAIN, LAYOUT, OTHER, SURE, UNSHOWN = range(5)
+#: Share of the unlinked words, of the article around it or else of the page, above which an element holds the article.
+HOLDS = {LAYOUT: 0.5, OTHER: 0.95}
+
+
+def tag_mark(name: str, attributes: str, in_main: bool) -> int:
+    """What a tag says by its name, class, id and role."""
+    if attributes and HIDDEN.search(attributes):
+        return UNSHOWN
+    if name == "header" and in_main or name in MAIN_ELEMENTS or name == "body" or name == "html":
+        return PLAIN  # an article's own header holds its heading
+    mark = PLAIN
+    if name in ASIDE_ELEMENTS:
+        mark = LAYOUT if name in ("form", "fieldset") else SURE
+    for kind, *values in NAMES.findall(attributes) if attributes else ():
+        for value in "".join(values).lower().split():
+            words = set(WORD.findall(value))
+            found = words & ASIDE_WORDS
+            if found and (in_main or name in HEADINGS or words & ARTICLE_WORDS):
+                found.discard("header")
+            if not found or words & STATE_WORDS:
+                continue
+            if kind.lower() == "id" and (name in HEADINGS or (in_main or name == "section") and (words - ASIDE_WORDS - PLAIN_WORDS or found <= SUBJECT_WORDS)):
+                continue
+            mark = max(mark, LAYOUT if found <= LAYOUT_WORDS else OTHER)
+    return mark
+
+
+@dataclass(slots=True)
+class Element:
+    """An open block-level element, with the unlinked words in it and those of the largest article in it."""
+
+    name: str
+    mark: int = PLAIN
+    parent: Element | None = None
+    main: Element | None = None  # the innermost article or main element that it is or lies in
+    words: int = 0
+    article: int = 0
+    aside: int = PLAIN
+
+
 @dataclass
 class Block:
     text: str
     words: int
     links: float
+    element: Element
     context: tuple[int, int, int] = field(default=(0, 0, 0))
 
 
+def mark_surroundings(elements: list[Element]) -> None:
+    """Decide for each element, the page first and parents before children, whether it lies in surroundings."""
+    page = elements[0]
+    for e in elements[1:]:
+        e.aside = e.parent.aside
+        largest = 0 < e.article == page.article
+        if e.name in MAIN_ELEMENTS and largest and e.aside != UNSHOWN:
+            e.aside = PLAIN
+        mark = e.mark
+        if mark in HOLDS:
+            around = e.parent.main or (None if page.article else page)
+            if largest or mark == LAYOUT and 0 < page.article <= 4 * e.article or around and e.words > HOLDS[mark] * around.words:
+                mark = PLAIN
+        e.aside = max(e.aside, mark)
+
+
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, without elements that are never shown."""
     found: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool]] = []  # open block-level elements, and whether each marks surroundings
-    inside = {"aside": 0, "main": 0, "link": 0}
+    elements = [Element("")]
+    stack = elements[:]  # the page and its open block-level elements
+    in_link = False
 
     def close() -> None:
         words = html.unescape("".join(parts)).split()
         if words:
-            share = len(html.unescape(" ".join(linked)).split()) / len(words)
-            text_element = int(bool(stack) and stack[-1][0] in TEXT_ELEMENTS)
-            found.append(Block(" ".join(words), len(words), min(share, 1.0), (int(inside["aside"] > 0), int(inside["main"] > 0), text_element)))
+            n_linked = min(len(html.unescape(" ".join(linked)).split()), len(words))
+            found.append(Block(" ".join(words), len(words), n_linked / len(words), stack[-1]))
+            stack[-1].words += len(words) - n_linked
         parts.clear()
         linked.clear()
 
     def leave(depth: int) -> None:
-        for name, aside in stack[depth:]:
-            inside["aside"] -= aside
-            inside["main"] -= name in MAIN_ELEMENTS
-        del stack[depth:]
+        while len(stack) > depth:
+            e = stack.pop()
+            if e.name == "article" or e.name == "main" and not e.article:
+                e.article = max(e.article, e.words)
+            if e.mark != UNSHOWN:
+                stack[-1].words += e.words
+                stack[-1].article = max(stack[-1].article, e.article)
 
     def text(data: str) -> None:
         parts.append(data)
-        if inside["link"]:
+        if in_link:
             linked.append(data)
 
     at = 0
@@ -187,33 +266,36 @@ def blocks(page: str) -> list[Block]:
             parts.append(" ")
         elif name in INLINE:
             if name == "a":
-                inside["link"] = int(not ends)
+                in_link = not ends
             elif name == "br":
                 parts.append(" ")
         elif name in VOID:
             close()
         else:
             close()
-            inside["link"] = 0
+            in_link = False
             if ends:
-                opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
+                opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), None)
                 if opened is not None:
                     leave(opened)
             else:
-                if stack and stack[-1][0] == "p":  # a block-level element ends an open paragraph
+                if stack[-1].name == "p":  # a block-level element ends an open paragraph
                     leave(len(stack) - 1)
-                if name == "li" and stack and stack[-1][0] == "li":
+                if name == "li" and stack[-1].name == "li":
                     leave(len(stack) - 1)
-                named = WORD.findall(" ".join("".join(x) for x in NAMES.findall(tag[3])).lower()) if tag[3] else []
-                header = name == "header" and inside["main"] > 0  # an article's own header holds its heading
-                aside = name in ASIDE_ELEMENTS and not header or not (header or name in MAIN_ELEMENTS or name == "body" or name == "html") and not ASIDE_WORDS.isdisjoint(named)
-                aside = aside or bool(tag[3]) and bool(HIDDEN.search(tag[3]))
-                stack.append((name, aside))
-                inside["aside"] += aside
-                inside["main"] += name in MAIN_ELEMENTS
+                parent = stack[-1]
+                e = Element(name, tag_mark(name, tag[3], parent.main is not None), parent, parent.main)
+                if name in MAIN_ELEMENTS:
+                    e.main = e
+                stack.append(e)
+                elements.append(e)
     if at < len(page):
         text(page[at:])
     close()
+    leave(1)
+    mark_surroundings(elements)
+    for b in found:
+        b.context = int(b.element.aside > PLAIN), int(b.element.main is not None), int(b.element.name in TEXT_ELEMENTS)
     return found
 
 
