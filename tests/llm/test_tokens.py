@@ -61,6 +61,18 @@ def test_archive_gives_back_every_id(spark, texts, monkeypatch):
     assert id_archive.read_document(spark, path, 999) is None
 
 
+def test_archived_ids_of_marks_and_special_tokens_equal_the_library():
+    """Strings made up for the test."""
+    from tokenizers import Tokenizer
+
+    words = id_archive.WordIds(id_archive.tokenizer_path(None))
+    encode = Tokenizer.from_file(id_archive.tokenizer_path(None)).encode
+    odd = ["H\u0331", "T\u0308", "W\u030a", "J\u030c", "H\u0591\u0331", "<|ENDOFTEXT|>", "<|endoftext|>", "<|StartOfText|>x", "Aİ"]
+    for text in [*odd, " ".join(odd), *(f"Some WORDS, {x}, {x}. And More {x}THE end." for x in odd)]:
+        ids = np.frombuffer(words.encode(text, 2), "<u4").tolist()
+        assert ids == [*encode(text, add_special_tokens=False).ids, 2], text
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pieces.encode_documents(empty).count() == 0

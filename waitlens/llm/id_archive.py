@@ -56,10 +56,14 @@ SHARD_SCHEMA = (
 )
 
 
-#: A full stop or comma that ends a word: the tokenizer takes it by itself.
-_STOP = re.compile(r"[.,](?<=[^\W_][.,])(?=\s|\Z)")
+#: A full stop or comma that ends a word: the tokenizer takes it by itself, but after İ with the dot that its lower case leaves.
+_STOP = re.compile(r"[.,](?<=[^\W_İ][.,])(?=\s|\Z)")
 #: Letters whose lower case depends on context or is two characters.
 _CONTEXT = re.compile("[Σİ]")
+#: Marks that join a letter of A-Z or a-z to one character; not every such pair exists in both cases.
+_MARK = re.compile("[\u0300-\u036f]")
+#: How special tokens begin. They are told apart by case.
+_SPECIAL = "<|"
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -73,9 +77,11 @@ def _byte_letters() -> list[str]:
 class WordIds:
     """Serialised ids of texts; each chunk between spaces is encoded once and then looked up.
 
-    The tokenizer lower-cases, and its words never span white space, so the ids
-    of a text are those of its chunks. Chunks of letters alone are one word
-    each and go straight to its merging model.
+    The tokenizer's words never span white space, so the ids of a text are those
+    of its chunks. It finds special tokens, composes marks with their letters and
+    then lower-cases; texts without either are lower-cased at once here, so that
+    fewer chunks differ. Chunks of letters alone are one word each and go straight
+    to its merging model.
     """
 
     def __init__(self, path: str):
@@ -98,8 +104,12 @@ class WordIds:
     def encode(self, text: str | None, end_id: int) -> bytes:
         chunks: list[str] = []
         if text:
-            text = text.encode("utf-8", "replace").translate(_LOWER).decode()
+            plain = _SPECIAL not in text and (text.isascii() or not _MARK.search(text))
+            data = text.encode("utf-8", "replace")
+            text = (data.translate(_LOWER) if plain else data).decode()
             chunks = _STOP.sub(r" \g<0>", text).replace("\n", " ").split(" ")
+            if not plain:
+                chunks = [c.lower() if c.isascii() and _SPECIAL not in c else c for c in chunks]
         return b"".join(map(self.chunks.__getitem__, chunks)) + end_id.to_bytes(4, "little")
 
 
