@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from itertools import combinations
 
 from waitlens.llm import benchmark_leaks, html_blocks, url_lists
 
@@ -31,6 +32,20 @@ def test_replaced_words_and_odd_rows(spark):
     assert benchmark_leaks.find_leaks(frames[0], frames[1].limit(0)).count() == 0
 
 
+def test_short_items_wherever_words_are_replaced(spark):
+    """Word sequences made up for the test: every placing of as many replaced words as may be, and of one more."""
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 20)}
+    docs, want = [], set()
+    for n, item in items.items():
+        for more in (0, 1):
+            for places in combinations(range(n), n // 5 + more) if n < 15 or not more else [range(4)]:
+                if not more:
+                    want.add((len(docs), n, 2, n, n - n // 5))
+                docs.append((len(docs), " ".join(["some", "words", *("Z" if i in places else w for i, w in enumerate(item)), "after"])))
+    frames = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(n, " ".join(x)) for n, x in items.items()], "item_id long, text string")
+    assert {tuple(r) for r in benchmark_leaks.find_leaks(*frames).collect()} == want
+
+
 def test_lists_as_they_stood(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     events = [

@@ -5,14 +5,19 @@ the rest, so a replaced word does not always spoil it. Seeds of the documents
 and of the benchmark are joined; around each meeting the two word sequences
 are laid side by side, and an overlap counts if enough of its words agree.
 
+Items shorter than an overlap must be in the document as a whole. They have
+seeds of their own, of which one stays intact wherever the words are that may
+be replaced; items of up to four words must agree in all.
+
 Words are runs of letters and digits without regard to the case of ``A-Z``.
-Documents and items that are null or shorter than a seed have no overlaps.
+Documents and items that are null or have no words have no overlaps.
 Items with the same words count as the one with the smallest id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,43 +29,68 @@ from waitlens.llm.tables import read
 from waitlens.llm.words import ALPHANUMERIC, BASE, Words, blocks, mix
 from waitlens.session import new_work_dir
 
-#: Places of a window that count (1) and that may differ (0).
-SEEDS = ("1101100101", "1011010011", "1110010110")
 #: Words side by side that make an overlap (a whole item, if it has fewer), and the share that agrees.
 OVERLAP_WORDS = 20
 AGREEMENT = 0.8
 
+
+def sparing(span: int, parts: int, spared: int) -> tuple[str, ...]:
+    """Seeds that each ignore another choice of ``spared`` parts of a window, so as many replaced words leave one intact."""
+    return tuple("".join("01"[i % parts not in out] for i in range(span)) for out in combinations(range(parts), spared))
+
+
+#: Seeds by the fewest words of the items that have them: places of a window that count (1) and that may differ (0).
+SEEDS = {
+    1: ("1",),
+    2: ("11",),
+    3: ("111",),
+    4: ("1111",),
+    5: sparing(5, 3, 1),
+    7: sparing(7, 3, 1),
+    10: sparing(10, 5, 2),
+    15: sparing(15, 5, 3),
+    OVERLAP_WORDS: ("1101100101", "1011010011", "1110010110"),
+}
+#: Words beside a seed of a long item that are looked at with it.
+WINDOW = 10
+
 STRETCH = "array<struct<first: int, words: array<long>, seeds: array<long>, places: array<int>>>"
 
 
-def seed_hashes(words: np.ndarray, seed: int) -> np.ndarray:
+def seed_hashes(words: np.ndarray, mask: str) -> np.ndarray:
     """Hashes of one seed at every place of a word sequence where it fits."""
-    mask = SEEDS[seed]
     n = len(words) - len(mask) + 1
     if n < 1:
         return np.zeros(0, np.uint64)
-    total = np.full(n, seed + 1, np.uint64)
+    total = np.full(n, int(mask[::-1], 2), np.uint64)
     for i, counts in enumerate(mask):
         if counts == "1":
             total = total * np.uint64(BASE) + words[i : i + n]
     return mix(total)
 
 
-def stretches(texts: Sequence[str | None], known: Membership | None) -> list[list[dict]]:
-    """Of each text, the stretches of words around seeds that ``known`` has; without it, the whole sequence."""
+def stretches(texts: Sequence[str | None], known: Membership | None, kinds: Sequence[int] = tuple(SEEDS)) -> list[list[dict]]:
+    """Of each text, the stretches of words around seeds of ``kinds`` that ``known`` has; without it, whole items with their own seeds."""
     out: list[list[dict]] = []
     for run in blocks(texts):
         words = Words(run, ALPHANUMERIC)
-        places, hashes = [], []
-        for seed in range(len(SEEDS)):
-            found = seed_hashes(words.hashes, seed)
-            some = np.arange(len(found)) if known is None else np.flatnonzero(known(found))
-            places.append(some)
-            hashes.append(found[some])
+        sizes = np.diff(words.offsets)
+        places, hashes, widths = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        for kind in kinds:
+            if known is None:
+                longer = min((k for k in SEEDS if k > kind), default=np.inf)
+                has = (sizes >= kind) & (sizes < longer)
+                # The seeds at the first word are enough for items that must be there as a whole.
+                own = np.flatnonzero(np.repeat(has, sizes)) if kind == OVERLAP_WORDS else words.offsets[:-1][has]
+            for mask in SEEDS[kind]:
+                found = seed_hashes(words.hashes, mask)
+                some = own[own < len(found)] if known is None else np.flatnonzero(known(found))
+                places.append(some)
+                hashes.append(found[some])
+                widths.append(np.full(len(some), len(mask)))
         place, value = np.concatenate(places), np.concatenate(hashes)
-        width = len(SEEDS[0])
         owner = np.searchsorted(words.offsets, place, side="right") - 1
-        within = place + width <= words.offsets[owner + 1]  # a seed must not reach into the next document
+        within = place + np.concatenate(widths) <= words.offsets[owner + 1]  # a seed must not reach into the next document
         order = np.argsort(place[within], kind="stable")
         place, value, owner = place[within][order], value[within][order], owner[within][order]
         found_here: list[list[dict]] = [[] for _ in run]
@@ -68,7 +98,7 @@ def stretches(texts: Sequence[str | None], known: Membership | None) -> list[lis
         for part in np.split(np.arange(len(place)), cuts) if len(place) else []:
             i = int(owner[part[0]])
             low, high = int(words.offsets[i]), int(words.offsets[i + 1])
-            first, last = max(low, int(place[part[0]]) - OVERLAP_WORDS), min(high, int(place[part[-1]]) + width + OVERLAP_WORDS)
+            first, last = max(low, int(place[part[0]]) - OVERLAP_WORDS), min(high, int(place[part[-1]]) + WINDOW + OVERLAP_WORDS)
             if known is None:
                 first, last = low, high
             found_here[i].append({
@@ -78,13 +108,13 @@ def stretches(texts: Sequence[str | None], known: Membership | None) -> list[lis
     return out
 
 
-def _stretch_table(df: DataFrame, key: str, known: Membership | None) -> DataFrame:
+def _stretch_table(df: DataFrame, key: str, known: Membership | None, kinds: Sequence[int] = tuple(SEEDS)) -> DataFrame:
     kind = pa.list_(pa.struct([("first", pa.int32()), ("words", pa.list_(pa.int64())), ("seeds", pa.list_(pa.int64())), ("places", pa.list_(pa.int32()))]))
 
     @F.arrow_udf(STRETCH)
     def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(stretches(batch.to_pylist(), known), kind)
+            yield pa.array(stretches(batch.to_pylist(), known, kinds), kind)
 
     return df.select(F.col(key).alias(key), F.explode(found(F.col("text"))).alias("s")).select(key, "s.*")
 
@@ -123,8 +153,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = spark.read.parquet(f"{work}/items")
     seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(F.col("s.seeds").alias("seed"), "item_id", F.col("s.places").alias("item_place")).distinct()
     known = membership(seeds, "seed")
+    sizes = [r[0] for r in items.select(F.least(F.size("words"), F.lit(OVERLAP_WORDS))).distinct().collect()]
+    kinds = sorted({max(k for k in SEEDS if k <= n) for n in sizes})
     # Only stretches that share a seed with the benchmark leave the scan of the documents.
-    _stretch_table(docs.select("doc_id", "text"), "doc_id", known).withColumn("stretch", F.monotonically_increasing_id()).write.parquet(f"{work}/stretches")
+    _stretch_table(docs.select("doc_id", "text"), "doc_id", known, kinds).withColumn("stretch", F.monotonically_increasing_id()).write.parquet(f"{work}/stretches")
     found = spark.read.parquet(f"{work}/stretches")
     meetings = (
         found.select("stretch", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
@@ -142,7 +174,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             rows.append(best and dict(zip(("start", "n_words", "n_same"), best)))
         return pa.array(rows, pa.struct([("start", pa.int32()), ("n_words", pa.int32()), ("n_same", pa.int32())]))
 
-    both = meetings.join(found.select("stretch", "doc_id", "first", F.col("words").alias("doc_words")), "stretch").join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
+    # Of each stretch, only the words beside the item go on: a short item can meet a long stretch many times.
+    sized = meetings.join(items.select("item_id", F.size("words").alias("n_item")), "item_id")
+    low, high = F.greatest("shift", F.lit(0)), F.least(F.size("doc_words"), F.col("n_item") + F.col("shift"))
+    beside = (
+        sized.join(found.select("stretch", "doc_id", "first", F.col("words").alias("doc_words")), "stretch")
+        .where(high - low >= F.least("n_item", F.lit(OVERLAP_WORDS)))
+        .select("doc_id", "item_id", (F.col("first") + low).alias("first"), F.slice("doc_words", low + 1, high - low).alias("doc_words"), F.least("shift", F.lit(0)).alias("shift"))
+    )
+    both = beside.join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
     checked = both.select("doc_id", "item_id", "first", overlap("doc_words", "item_words", "shift").alias("o")).where("o is not null")
     best = F.max(F.struct(F.col("o.n_words"), F.col("o.n_same"), (-(F.col("first") + F.col("o.start"))).alias("before")))
     return checked.groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", (-F.col("b.before")).alias("first_word"), "b.n_words", "b.n_same")
