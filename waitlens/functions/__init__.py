@@ -14,12 +14,19 @@ from waitlens.functions.localtime import (
     weekday_ordinal,
 )
 from waitlens.functions.predicates import closed_flag, open_flag
-from waitlens.functions.text import park_from_file_name, park_id_from_url, park_slug
+from waitlens.functions.text import (
+    collector_file_name,
+    park_from_file_name,
+    park_id_from_url,
+    park_of_collector_file,
+    park_slug,
+)
 
 __all__ = [
     "MISSING_MARKER",
     "WEEKDAY_NAMES",
     "closed_flag",
+    "collector_file_name",
     "flag_from_text",
     "instant_from_text",
     "int_from_text",
@@ -28,6 +35,7 @@ __all__ = [
     "open_flag",
     "park_from_file_name",
     "park_id_from_url",
+    "park_of_collector_file",
     "park_slug",
     "weekday_ordinal",
 ]

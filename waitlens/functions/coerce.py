@@ -41,11 +41,20 @@ def int_from_text(c: str | Column, default: int | None = 0) -> Column:
     Through a decimal, so ids of up to 19 digits stay exact. Text that is not a
     number, or one beyond 64 bits, gives ``default``.
     """
-    value = _col(c).try_cast("decimal(38,18)").try_cast("long")
+    c = _col(c)
+    # Casting rounds at the 18th decimal; cut there before.
+    cut = F.when(F.length(c) > 18, F.regexp_replace(c, r"(\.[0-9]{18})[0-9]+", "$1")).otherwise(c)
+    value = cut.try_cast("decimal(38,18)").try_cast("long")
     return value if default is None else F.coalesce(value, F.lit(default).cast("long"))
 
 
-def instant_from_text(c: str | Column) -> Column:
-    """UTC instant from either collector layout; NULL for anything else (headers, ``N/A``)."""
+def instant_from_text(c: str | Column, strict: bool = False) -> Column:
+    """UTC instant from either collector layout; NULL for anything else (headers, ``N/A``).
+
+    With ``strict``, text that is no instant stops the job instead.
+    """
     c = _col(c)
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in INSTANT_FORMATS])
+    found = F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in INSTANT_FORMATS])
+    if not strict:
+        return found
+    return F.when(c.isNotNull() & found.isNull(), F.raise_error(F.concat(F.lit("no update time: "), c)).cast("timestamp")).otherwise(found)

@@ -27,6 +27,18 @@ def park_from_file_name(file_name: str | Column) -> Column:
     return F.replace(stem, F.lit(FILE_PREFIX), F.lit(""))
 
 
+def collector_file_name(path: str | Column) -> Column:
+    """The name at the end of a file's path, as it was given; Spark writes spaces and ``%`` as codes in paths."""
+    name = F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
+def park_of_collector_file(path: str | Column) -> Column:
+    """Park slug between ``queutimes_database_`` and the poll date of a collector file; NULL for other files."""
+    slug = F.regexp_extract(collector_file_name(path), r"(?s)^queutimes_database_(.*)_[0-9]{8}\.csv$", 1)
+    return F.nullif(slug, F.lit(""))
+
+
 def park_id_from_url(url: str | Column) -> Column:
     """Integer between ``/parks/`` and the next ``/`` of a route url; NULL when absent."""
     text = F.regexp_extract(_col(url), r"/parks/([^/]*)/", 1)

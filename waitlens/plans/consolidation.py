@@ -132,10 +132,10 @@ def run_consolidation(
 
     New lines are the ``ride_polls`` table of ``source_dir`` or the CSV files
     under ``csv_dir``, and the rows that the collection job wrote to
-    ``collected_dir``. The first run starts from ``wait_history`` if
-    ``source_dir`` has it; later ones continue from ``table_path`` and the
-    observations kept beside it, and rewrite only the UTC dates with new rows,
-    or all if the zone table changed. Lines seen before change nothing.
+    ``collected_dir``. The first run starts from the table at ``table_path`` and
+    from ``wait_history``, as far as there are any; later ones continue from
+    the observations kept beside the table, and rewrite only the UTC dates with
+    new rows, or all if the zone table changed. Lines seen before change nothing.
     ``reports_path`` gets the quarantined files, the parks without a zone, the
     unusable zone rows and the stage counts. Input files are only read.
     """
@@ -147,8 +147,7 @@ def run_consolidation(
     zone_table = usable_zones(spark, source_dir)
     store = f"{table_path.rstrip('/')}_observations"
     seed_history(spark, store, table_path, read_optional_table(spark, table_path_of(source_dir, "wait_history"), WAIT_HISTORY), zone_table)
-    touched = append_observations(spark, store, typed)
-    rebuild_consolidated(spark, store, table_path, zone_table, touched)
+    touched = fold_observations(spark, store, table_path, zone_table, typed)
     reports = {
         "quarantined_files": quarantined_files(raw).filter("quarantined"),
         "unmapped_parks": unmapped_rows(typed, read_table(spark, source_dir, "park_zones")),
@@ -303,11 +302,6 @@ def keyed_history_append(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.keep_first(lines, history.HISTORY_KEY, ["source_file", "line_no"])
 
 
-def write_keyed_history(df: DataFrame, path: str) -> None:
-    """Replace the keyed history table (a rerun on the same lines writes the same rows)."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def append_keyed_history(typed_lines: DataFrame, keyed_path: str) -> int:
     """Append to the keyed history at ``keyed_path`` the lines whose key it lacks.
 
@@ -348,24 +342,56 @@ def _read_store(spark: SparkSession, store_path: str, dates: list | None = None)
     return store if dates is None else store.filter(F.col(UTC_DATE).isin(dates))
 
 
-def append_observations(spark: SparkSession, store_path: str, observations: DataFrame) -> list:
-    """Append the unseen typed observations to the store; return the UTC dates touched.
+def append_observations(spark: SparkSession, store_path: str, observations: DataFrame, before=None) -> list:
+    """Append the unseen typed observations to the store; return the UTC dates of the appended rows.
 
     Rows already in the store (whole-row match, NULLs equal) are skipped, so a
-    replayed batch appends nothing. Only the touched date partitions of the
-    store are read.
+    replayed batch appends nothing. Only the batch's date partitions of the
+    store are read. ``before`` is called with the dates before anything is
+    stored.
     """
-    # The touched dates come from a one-column projection; the de-duplicated
-    # batch itself is computed once, by the write below.
+    checkpoint_root(spark)
     dates = [r[0] for r in observations.select(F.to_date("last_update").alias(UTC_DATE)).distinct().collect()]
     dates = [d for d in dates if d is not None]
     if not dates:
         return []
-    batch = _with_utc_date(observations.select(*OBSERVATION_COLUMNS)).dropDuplicates()
+    batch = _with_utc_date(observations.select(*OBSERVATION_COLUMNS).filter(F.col("last_update").isNotNull())).dropDuplicates()
     existing = _read_store(spark, store_path, dates)
-    batch = batch.join(existing, history.null_safe_match(batch, existing, OBSERVATION_COLUMNS), "left_anti")
-    write_partitioned(batch, store_path, [UTC_DATE], "append")
-    return dates
+    fresh = batch.join(existing, history.null_safe_match(batch, existing, OBSERVATION_COLUMNS), "left_anti").checkpoint()
+    found = sorted(r[0] for r in fresh.select(UTC_DATE).distinct().collect())
+    if found:
+        if before:
+            before(found)
+        write_partitioned(fresh, store_path, [UTC_DATE], "append")
+    return found
+
+
+def fold_observations(spark: SparkSession, store_path: str, table_path: str, zone_table: DataFrame, observations: DataFrame) -> list:
+    """Add typed observations to the store and rebuild the table's dates that got new rows; return those dates.
+
+    A journal beside the store counts two steps for each date, one before rows
+    are stored and one after the table has them. A date at an odd count belongs
+    to a run that was interrupted, and is rebuilt as well.
+    """
+    journal = f"{store_path}_journal"
+    entry = T.StructType([T.StructField(UTC_DATE, T.DateType()), T.StructField("step", T.LongType())])
+    steps = dict(read_optional_table(spark, journal, entry).groupBy(UTC_DATE).agg(F.max("step")).collect())
+    unfinished = {d for d, step in steps.items() if step % 2}
+
+    def advance(dates: list) -> None:
+        rows = [(d, steps.get(d, 0) + 1) for d in dates]
+        steps.update(rows)
+        spark.createDataFrame(rows, entry).coalesce(1).write.mode("append").parquet(journal)
+
+    def begin(dates: list) -> None:
+        if new := [d for d in dates if d not in unfinished]:
+            advance(new)
+
+    due = sorted(unfinished.union(append_observations(spark, store_path, observations, begin)))
+    if due:
+        rebuild_consolidated(spark, store_path, table_path, zone_table, due)
+        advance(due)
+    return due
 
 
 def rebuild_consolidated(spark: SparkSession, store_path: str, table_path: str, zone_table: DataFrame,
@@ -390,7 +416,7 @@ def rebuild_consolidated(spark: SparkSession, store_path: str, table_path: str,
 
 
 def seed_history(spark: SparkSession, store_path: str, table_path: str, history_df: DataFrame, zone_table: DataFrame) -> None:
-    """Start the store and the table from an earlier history, once; rebuild the table when the zones changed.
+    """Start the store from an earlier history and from the table if there is one, once; rebuild the table when the zones changed.
 
     A marker beside the store, written last, tells that this is done and for
     which zones. A start that was interrupted is repeated, which changes
@@ -402,7 +428,9 @@ def seed_history(spark: SparkSession, store_path: str, table_path: str, history_
     if seeded == zones_now:
         return
     if seeded is None:
-        append_observations(spark, store_path, history_df)
+        # A table written before there was a store holds history as well.
+        earlier = read_consolidated(spark, table_path).select(*OBSERVATION_COLUMNS)
+        append_observations(spark, store_path, history_df.select(*OBSERVATION_COLUMNS).unionByName(earlier))
     rebuild_consolidated(spark, store_path, table_path, zone_table)
     spark.createDataFrame([tuple(zones_now)], "parks long, digest long").write.mode("overwrite").parquet(marker)
 
@@ -450,7 +478,7 @@ def replay_daily(
         touched = [r[0] for r in batch.select(F.to_date("last_update")).distinct().collect()]
         rows_of = lambda: read_optional_table(spark, table, TABLE_SCHEMA).filter(F.col(UTC_DATE).isin(touched) & F.col("last_update").isNotNull()).count()
         before = rows_of()
-        rebuild_consolidated(spark, store, table, zone_table, append_observations(spark, store, batch))
+        fold_observations(spark, store, table, zone_table, batch)
         rows += rows_of() - before
         spark.createDataFrame([(day, rows)], recorded).write.mode("append").parquet(progress)
     return read_optional_table(spark, progress, recorded)

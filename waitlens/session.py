@@ -57,7 +57,11 @@ def build_session(
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC (instants are stored and compared in UTC)."""
+    """Pin the session time zone to UTC (instants are stored and compared in UTC).
+
+    Also lets landed JSON objects repeat a key, as JSON allows: the last value counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
