@@ -161,3 +161,26 @@ def daily_closure_calendar(counts: DataFrame) -> DataFrame:
         F.count("ride_name").alias("rides_seen"),
         F.count(F.when(all_day, F.lit(1))).alias("rides_closed_all_day"),
     )
+
+
+def ride_outages(history: DataFrame) -> DataFrame:
+    """Interruptions of each ride within its operating day.
+
+    An outage is a run of closed instants with an open one of the same ride and
+    local date on either side. Rows of one instant count once: it is closed if
+    all of them are. Spellings of a park that differ in case are one park.
+    """
+    day = ["park_name", "ride_id", "ride_name", "local_date"]
+    named = history.filter(F.col("ride_name").isNotNull()).withColumn("park_name", F.lower("park_name"))
+    instants = named.groupBy(*day, "last_update").agg(F.bool_and(closed_flag()).alias("closed"))
+    # The number of open instants so far is the same for an open one and all closed ones after it.
+    opened = F.count_if(~F.col("closed")).over(Window.partitionBy(*day).orderBy("last_update"))
+    runs = instants.withColumn("run", opened).groupBy(*day, "run").agg(
+        F.min(F.when(~F.col("closed"), F.col("last_update"))).alias("opened_at"),
+        F.min(F.when(F.col("closed"), F.col("last_update"))).alias("started_at"),
+        F.count_if("closed").alias("n_readings"),
+    )
+    ended = F.lead("opened_at").over(Window.partitionBy(*day).orderBy("run"))
+    found = runs.withColumn("ended_at", ended).filter("run > 0 AND n_readings > 0 AND ended_at IS NOT NULL")
+    minutes = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / 60e6
+    return found.select(*day, "started_at", "ended_at", "n_readings", minutes.alias("minutes"))

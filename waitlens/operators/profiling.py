@@ -107,3 +107,21 @@ def distinct_count(df: DataFrame, col: str, alias: str) -> DataFrame:
 def value_counts(df: DataFrame, col: str, alias: str = "n_rows") -> DataFrame:
     """Rows per value of ``col``."""
     return df.groupBy(col).agg(F.count(F.lit(1)).alias(alias))
+
+
+def describe_columns(df: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation, smallest and largest value of each numeric or text column.
+
+    Text has no mean; it is compared by its bytes. Other columns are left out.
+    """
+    parts = []
+    for field in df.schema.fields:
+        number = isinstance(field.dataType, NumericType)
+        if number or isinstance(field.dataType, StringType):
+            c, none = F.col(field.name), F.lit(None).cast("double")
+            parts.append(F.struct(
+                F.lit(field.name).alias("column"), F.count(c).alias("n"),
+                (F.avg(c) if number else none).alias("mean"), (F.stddev_samp(c) if number else none).alias("stddev"),
+                F.min(c).cast("string").alias("min"), F.max(c).cast("string").alias("max"),
+            ))
+    return df.agg(F.array(*parts).alias("_columns")).select(F.inline("_columns"))

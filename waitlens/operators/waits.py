@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from waitlens.functions import weekday_ordinal
+from waitlens.functions import park_slug, weekday_ordinal
 
 
 def wait_stats(df: DataFrame, keys: Sequence[str], with_max: bool = True) -> DataFrame:
@@ -123,3 +123,20 @@ def sort_by_weekday(df: DataFrame, col: str = "local_weekday") -> DataFrame:
 def sort_by_date(df: DataFrame, col: str = "local_date", per_park: bool = False) -> DataFrame:
     """Order by date, or by park and then date."""
     return df.orderBy(*([asc("park_name")] if per_park else []), asc(col))
+
+
+def holiday_effect(clean: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Waits on each park's holidays (``park``, ``holiday_date``, ``name``) against its other days of that weekday.
+
+    Means are over rows. Both sides are taken from the sums of each park's days.
+    A park that had no ordinary day of that weekday has no usual wait.
+    """
+    dated = holidays.filter(F.col("holiday_date").isNotNull()).select(park_slug("park").alias("park_name"), "holiday_date", "name").distinct()
+    days = clean.groupBy(F.lower("park_name").alias("park_name"), "local_date", "local_weekday").agg(
+        F.count(F.lit(1)).alias("n_obs"), F.sum("wait_time").alias("total"), F.count("wait_time").alias("n_waits"))
+    is_holiday = (days["park_name"] == dated["park_name"]) & (days["local_date"] == dated["holiday_date"])
+    ordinary = days.join(dated, is_holiday, "left_anti").groupBy("park_name", "local_weekday").agg(
+        (F.sum("total") / F.sum("n_waits")).alias("usual_wait_time"))
+    on_day = days.withColumnRenamed("local_date", "holiday_date").join(dated, ["park_name", "holiday_date"])
+    return on_day.join(ordinary, ["park_name", "local_weekday"], "left").select(
+        "park_name", "holiday_date", "name", "n_obs", (F.col("total") / F.col("n_waits")).alias("avg_wait_time"), "usual_wait_time")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from waitlens.operators import closures, profiling, waits
 from waitlens.operators.waits import asc, desc
+from waitlens.plans.dimensions import HOLIDAY_YEAR, holiday_long_table
 from waitlens.session import ensure_utc
 from waitlens.sources import read_table
 from waitlens.sources.sinks import write_csv
@@ -359,3 +360,21 @@ def approx_ride_wait_quantiles(spark: SparkSession, source_dir: str, accuracy: i
             F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
         )
     )
+
+
+# ---- single rides and days -----------------------------------------------------
+
+def ride_outages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each interruption of a ride during its operating day: start, end, readings and minutes."""
+    return closures.ride_outages(history(spark, source_dir))
+
+
+def describe_clean_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, mean, standard deviation, min and max of the clean dataset's columns, text included."""
+    return profiling.describe_columns(clean_history(spark, source_dir))
+
+
+def holiday_wait_effect(spark: SparkSession, source_dir: str, year: int = HOLIDAY_YEAR) -> DataFrame:
+    """Each park's mean wait on its holidays, beside that of ordinary days of the same weekday."""
+    clean = clean_history(spark, source_dir).filter(F.year("local_date") == year)
+    return waits.holiday_effect(clean, holiday_long_table(spark, source_dir, year))

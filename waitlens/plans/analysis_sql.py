@@ -7,6 +7,8 @@ deliberately naive (correlated ``NOT EXISTS``, one pass per statistic): they
 state the result, not a plan.
 """
 
+from waitlens.plans.dimensions_sql import HOLIDAY_LONG_TABLE_SQL
+
 CLOSED = "coalesce(NOT is_open AND wait_time = 0, false)"
 WEEKDAY_ORDER = "list_position(['Monday','Tuesday','Wednesday','Thursday','Friday','Saturday','Sunday'], local_weekday)"
 
@@ -259,6 +261,51 @@ SELECT lower(park_name) AS park, local_date, list_sort(list(DISTINCT park_name))
        count(*) AS n_rows
 FROM wait_history GROUP BY lower(park_name), local_date HAVING count(DISTINCT park_name) >= 2"""
 
+RIDE_OUTAGES_SQL = f"""
+WITH instants AS (
+  SELECT lower(park_name) AS park_name, ride_id, ride_name, local_date, last_update, bool_and({CLOSED}) AS closed
+  FROM wait_history WHERE ride_name IS NOT NULL
+  GROUP BY lower(park_name), ride_id, ride_name, local_date, last_update),
+sides AS (
+  SELECT *, max(CASE WHEN NOT closed THEN last_update END) OVER (
+              PARTITION BY park_name, ride_id, ride_name, local_date ORDER BY last_update) AS open_before,
+            min(CASE WHEN NOT closed THEN last_update END) OVER (
+              PARTITION BY park_name, ride_id, ride_name, local_date ORDER BY last_update
+              ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS open_after
+  FROM instants)
+SELECT park_name, ride_id, ride_name, local_date, min(last_update) AS started_at, open_after AS ended_at,
+       count(*) AS n_readings, date_diff('microsecond', min(last_update), open_after) / 60e6 AS minutes
+FROM sides WHERE closed AND open_before IS NOT NULL AND open_after IS NOT NULL
+GROUP BY park_name, ride_id, ride_name, local_date, open_before, open_after"""
+
+
+NUMBER_COLUMNS = ["land_id", "ride_id", "wait_time", "local_hour", "local_minute", "local_day_of_week"]
+TEXT_COLUMNS = ["land_name", "ride_name", "park_name", "timezone", "local_weekday"]
+
+
+def _described(column: str, number: bool) -> str:
+    mean = f"avg({column}), stddev_samp({column})" if number else "CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)"
+    return f"SELECT '{column}', count({column}), {mean}, CAST(min({column}) AS VARCHAR), CAST(max({column}) AS VARCHAR) FROM clean"
+
+
+DESCRIBE_CLEAN_DATASET_SQL = f"""
+WITH {CLEAN_CTE}, described("column", n, mean, stddev, min, max) AS (
+{" UNION ALL ".join([_described(c, True) for c in NUMBER_COLUMNS] + [_described(c, False) for c in TEXT_COLUMNS])})
+SELECT * FROM described"""
+
+HOLIDAY_WAIT_EFFECT_SQL = f"""
+WITH {CLEAN_CTE}, long_table AS ({HOLIDAY_LONG_TABLE_SQL}),
+dated AS (
+  SELECT DISTINCT lower(replace(park, ' ', '')) AS park_name, holiday_date, name
+  FROM long_table WHERE holiday_date IS NOT NULL),
+of_year AS (SELECT * REPLACE (lower(park_name) AS park_name) FROM clean WHERE year(local_date) = 2026)
+SELECT d.park_name, d.holiday_date, d.name, count(*) AS n_obs, avg(r.wait_time) AS avg_wait_time,
+       (SELECT avg(o.wait_time) FROM of_year o
+        WHERE o.park_name = d.park_name AND o.local_weekday = dayname(d.holiday_date)
+          AND NOT EXISTS (SELECT 1 FROM dated x WHERE x.park_name = o.park_name AND x.holiday_date = o.local_date)) AS usual_wait_time
+FROM dated d JOIN of_year r ON r.park_name = d.park_name AND r.local_date = d.holiday_date
+GROUP BY d.park_name, d.holiday_date, d.name"""
+
 # Report name -> reference SQL.
 ANALYSIS_SQL = {
     "data_date_range": DATA_DATE_RANGE_SQL,
@@ -304,4 +351,7 @@ ANALYSIS_SQL = {
     "park_wait_summary": PARK_WAIT_SUMMARY_SQL,
     "ride_name_collisions": RIDE_NAME_COLLISIONS_SQL,
     "park_spelling_variants": PARK_SPELLING_VARIANTS_SQL,
+    "ride_outages": RIDE_OUTAGES_SQL,
+    "describe_clean_dataset": DESCRIBE_CLEAN_DATASET_SQL,
+    "holiday_wait_effect": HOLIDAY_WAIT_EFFECT_SQL,
 }

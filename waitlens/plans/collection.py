@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlens.functions import text
+from waitlens.functions import null_marker, text
 from waitlens.operators import ingest
+from waitlens.schemas import OBSERVATION_COLUMNS
 from waitlens.session import ensure_utc
 from waitlens.sources import read_table, table_exists
+from waitlens.sources.files import read_csv_tolerant
 from waitlens.sources.sinks import write_partitioned
 
 
@@ -79,3 +81,17 @@ def park_from_file_name(spark: SparkSession, source_dir: str) -> DataFrame:
         text.park_from_file_name("file_name").alias("park_name"),
         text.park_id_from_url("url").alias("park_id"),
     )
+
+
+def import_collector_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of both collectors' text files under ``root`` as one raw table; and the files that can't be used.
+
+    ``source_file`` is the file's name and ``poll_date`` the date in it. ``N/A``
+    and empty text become NULL; repeated headers are dropped.
+    """
+    rows, rejected = read_csv_tolerant(spark, root)
+    rows = rows.filter(~F.coalesce(F.col("last_update") == "last_update", F.lit(False)))
+    name = text.collector_file_name("source_file")
+    poll_date = F.try_to_date(F.regexp_extract(name, r"_([0-9]{8})\.csv$", 1), "yyyyMMdd")
+    values = [F.nullif(null_marker(c), F.lit("")).alias(c) for c in OBSERVATION_COLUMNS]
+    return rows.select(name.alias("source_file"), poll_date.alias("poll_date"), *values), rejected

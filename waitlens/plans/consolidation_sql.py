@@ -5,6 +5,7 @@ Views are named after the landed tables (``ride_polls``, ``wait_history``,
 """
 
 from waitlens.plans.analysis_sql import CLOSED, clean_cte
+from waitlens.plans.dimensions_sql import COLLECT_QUEUE_OBSERVATIONS_SQL
 
 # Update time as an instant, for the two collector layouts only.
 PARSED_UPDATE = r"""CASE
@@ -161,6 +162,15 @@ SELECT l.run AS poll_date, count(*) AS rows_after
 FROM lands l JOIN park_zones z ON lower(l.park_name) = z.park_name
 GROUP BY l.run"""
 
+# The same over the collector lines and the rows collected from API responses, as text.
+COLLECT_TO_HISTORY_SQL = CONSOLIDATE_WAIT_HISTORY_SQL.replace("FROM ride_polls", f"""FROM (
+  SELECT * FROM ride_polls
+  UNION ALL BY NAME
+  SELECT source_file, CAST(land_id AS VARCHAR) AS land_id, land_name, CAST(ride_id AS VARCHAR) AS ride_id, ride_name,
+         CASE WHEN is_open THEN 'True' WHEN NOT is_open THEN 'False' END AS is_open,
+         CAST(wait_time AS VARCHAR) AS wait_time, last_update, park_name
+  FROM ({COLLECT_QUEUE_OBSERVATIONS_SQL}))""")
+
 # Job name -> reference SQL.
 CONSOLIDATION_SQL = {
     "typed_poll_rows": TYPED_POLL_ROWS_SQL,

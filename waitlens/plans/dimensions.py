@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from waitlens.operators import dimensions
+from waitlens.operators import dimensions, zones
 from waitlens.session import ensure_utc
-from waitlens.sources import read_table
+from waitlens.sources import read_table, table_path
 from waitlens.sources.sinks import write_csv, write_json_object
 
 # Year of the holiday calendars the parks use.
@@ -74,3 +74,22 @@ def export_dimensions(spark: SparkSession, source_dir: str, out_dir: str, year:
     write_json_object(build_park_id_map(spark, source_dir), "park_id", "park", f"{out}/park_id_map")
     write_json_object(build_poll_routes(spark, source_dir), "url", "file_name", f"{out}/poll_routes")
     write_json_object(build_holiday_calendar(spark, source_dir, year), "park", "holidays", f"{out}/holidays")
+
+
+def _completed_zones(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    return zones.complete_zones(read_table(spark, source_dir, "park_zones"), build_park_catalog(spark, source_dir))
+
+
+def build_park_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The zone table, completed from the catalog, with where each park's zone comes from."""
+    return _completed_zones(spark, source_dir)[0]
+
+
+def unresolved_park_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalog parks without a zone in the table for which the catalog names no known zone, or several."""
+    return _completed_zones(spark, source_dir)[1]
+
+
+def write_park_zones(completed: DataFrame, target_dir: str) -> None:
+    """Write a completed zone table as the ``park_zones`` table that the consolidation reads."""
+    completed.select("park_name", "timezone").write.mode("overwrite").parquet(table_path(target_dir, "park_zones"))

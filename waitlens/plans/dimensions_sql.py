@@ -127,6 +127,18 @@ SELECT pc.park, pc.calendar_id, coalesce(m.holidays, MAP {{}}::MAP(VARCHAR, VARC
        CAST(coalesce(cardinality(m.holidays), 0) AS INTEGER) AS n_holidays
 FROM park_calendars pc LEFT JOIN maps m ON pc.calendar_id = m.calendar_id"""
 
+BUILD_PARK_ZONES_SQL = f"""
+WITH {CATALOG_CTES},
+zones AS (SELECT name FROM pg_timezone_names()),
+stated AS (SELECT park_name, timezone FROM park_zones WHERE timezone IN (SELECT name FROM zones)),
+named AS (
+  SELECT lower(replace(park, ' ', '')) AS park_name, min(timezone) AS timezone FROM catalog
+  WHERE park IS NOT NULL AND replace(park, ' ', '') <> '' AND timezone IN (SELECT name FROM zones)
+  GROUP BY 1 HAVING count(DISTINCT timezone) = 1)
+SELECT park_name, timezone, 'table' AS source FROM stated
+UNION ALL
+SELECT park_name, timezone, 'catalog' FROM named WHERE park_name NOT IN (SELECT park_name FROM stated)"""
+
 # Job name -> reference SQL.
 DIMENSIONS_SQL = {
     "collect_queue_observations": COLLECT_QUEUE_OBSERVATIONS_SQL,
@@ -136,4 +148,5 @@ DIMENSIONS_SQL = {
     "build_poll_routes": BUILD_POLL_ROUTES_SQL,
     "holiday_long_table": HOLIDAY_LONG_TABLE_SQL,
     "build_holiday_calendar": BUILD_HOLIDAY_CALENDAR_SQL,
+    "build_park_zones": BUILD_PARK_ZONES_SQL,
 }

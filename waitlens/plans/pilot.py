@@ -14,12 +14,15 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from waitlens.functions import instant_from_text, int_from_text, null_marker
 from waitlens.operators.cleaning import drop_land_id, keep_year
 from waitlens.operators.features import date_parts, exact_split
+from waitlens.schemas import PILOT_POLLS
 from waitlens.session import ensure_utc
 from waitlens.sources import read_table
+from waitlens.sources.files import read_collector_csv, read_optional_table
 from waitlens.sources.sinks import write_csv
 
 PILOT_YEAR = 2026
@@ -68,6 +71,22 @@ def write_splits(features: DataFrame, root: str) -> None:
         write_csv(features.filter(F.col("split") == name).drop("split"), f"{root.rstrip('/')}/{name}", sep=";")
 
 
+def add_pilot_files(spark: SparkSession, files_dir: str, database_path: str, earlier: DataFrame | None = None) -> DataFrame:
+    """Add the landed pilot text files to the database at ``database_path``, each file once; return the database.
+
+    The first run starts it from an ``earlier`` database, if there is one. Rows
+    keep the file they came from, which tells what was taken in; repeated rows
+    all stay. ``N/A`` and empty text become NULL. The files are only read.
+    """
+    lines = read_collector_csv(spark, files_dir, PILOT_POLLS, recursive=True)
+    if earlier is not None:
+        lines = lines.unionByName(earlier.select(*RAW_COLUMNS, F.lit("").alias("source_file")))
+    stored = read_optional_table(spark, database_path, StructType([*PILOT_POLLS.fields, StructField("source_file", StringType())]))
+    new = lines.join(stored.select("source_file").distinct(), "source_file", "left_anti")
+    new.withColumns({c: F.nullif(null_marker(c), F.lit("")) for c in RAW_COLUMNS}).write.mode("append").parquet(database_path)
+    return spark.read.schema(PILOT_POLLS).parquet(database_path)
+
+
 # ---- models ------------------------------------------------------------------------
 
 TIME_INPUTS = ["month", "day", "hour", "minute", "day_week"]
