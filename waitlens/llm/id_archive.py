@@ -43,9 +43,11 @@ TRAINING_DOCUMENTS = 2_000
 DICTIONARY_BYTES = 64 << 10
 #: Chunks of text whose ids a Python worker remembers, at most twice as many.
 REMEMBERED = 80_000
-#: Compressed bytes and documents after which a shard row ends.
-SHARD_BYTES = 1 << 20
-SHARD_DOCUMENTS = 4_096
+#: Bytes of such chunks and ids, without what Python adds to each, after which all are forgotten.
+REMEMBERED_BYTES = 16 << 20
+#: Compressed bytes and documents after which a shard row ends. Rows far below a megabyte are easy on the JVM's heap.
+SHARD_BYTES = 128 << 10
+SHARD_DOCUMENTS = 1_024
 #: Ranges of doc_id, each sorted and packed by one task.
 DOCUMENTS_A_RANGE = 20_000
 MAX_RANGES = 8_192
@@ -92,6 +94,7 @@ class WordIds:
         self.merge = self.tokenizer.model.tokenize
         self.letters = dict(enumerate(_byte_letters()))
         self.chunks = Memo(self.encode_chunk, REMEMBERED)
+        self.held = 0  # bytes of the chunks encoded since they were last forgotten, and of their ids
 
     def encode_chunk(self, chunk: str) -> bytes:
         if chunk.isalpha() and (chunk.isascii() or unicodedata.is_normalized("NFC", chunk) and not _CONTEXT.search(chunk)):
@@ -99,7 +102,9 @@ class WordIds:
             ids = [token.id for token in self.merge(word)]
         else:
             ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+        data = array("I", ids).tobytes()
+        self.held += len(chunk) + len(data)
+        return data
 
     def encode(self, text: str | None, end_id: int) -> bytes:
         chunks: list[str] = []
@@ -113,6 +118,14 @@ class WordIds:
         return b"".join(map(self.chunks.__getitem__, chunks)) + end_id.to_bytes(4, "little")
 
 
+    def release(self) -> None:
+        """Give memory back after a batch: Arrow keeps what it has freed, and long chunks make the memory of chunks large."""
+        if self.held > REMEMBERED_BYTES:
+            self.chunks.clear()
+            self.chunks.older, self.held = {}, 0
+        pa.default_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=2)
 def _word_ids(path: str) -> WordIds:
     return WordIds(path)
@@ -129,6 +142,7 @@ def serialised_ids(text: Column, path: str | None, end_id: int) -> Column:
         words = _word_ids(tokenizer_path(path))
         for batch in batches:
             yield pa.array([words.encode(x.as_py(), end_id) for x in batch], pa.binary())
+            words.release()
 
     return id_bytes(text)
 
@@ -167,6 +181,7 @@ def write_archive(
         press = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(trained)).compress
         for batch in batches:
             yield pa.array([press(words.encode(x.as_py(), end_id)) for x in batch], pa.binary())
+            words.release()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sorted frames of a range to shard rows."""
