@@ -7,7 +7,7 @@ decision tree, grown from the small labelled table below, keeps the blocks of
 the article. An element whose tag looks like surroundings (a menu, a sidebar, a
 form) doesn't count as such where it holds the article.
 
-Null, empty and tag-only pages give an empty text. Character references are
+Null, empty and tag-only pages give an empty text, repeated pages the same one, and an empty table no rows. Character references are
 decoded, white space within a block becomes one space, and kept blocks are
 joined by an empty line. Nothing is cut off.
 """
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -27,11 +28,13 @@ from pyspark.sql import functions as F
 from waitlens.llm.tables import read
 
 #: Elements whose text is never shown as text of the page.
-UNSEEN = {"script", "style", "noscript", "template", "svg", "textarea", "select", "title", "iframe", "object", "canvas", "math"}
+UNSEEN = {"script", "style", "noscript", "template", "svg", "textarea", "select", "title", "iframe", "object", "canvas", "annotation", "annotation-xml"}
 #: Elements that stay within a block. All others end it.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "source", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+    "math", "semantics", "mrow", "mi", "mn", "mo", "ms", "mtext", "mspace", "mfrac", "msqrt", "mroot", "mstyle", "mpadded", "mphantom", "merror",
+    "msub", "msup", "msubsup", "munder", "mover", "munderover", "mmultiscripts", "mprescripts", "mtable", "mtr", "mtd",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 #: Elements and words of class, id and role that mark what surrounds an article.
@@ -67,7 +70,9 @@ TAG = re.compile(
 )
 NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+")
-HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'=/]++)(?:\s*+=\s*+(\"[^\"]*+\"|'[^']*+'|[^\s\"']++))?")
+MAY_HIDE = re.compile(r"hidden|display", re.IGNORECASE)
+NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "aside", "main", "text_element")
 
@@ -99,6 +104,10 @@ LABELLED = (
     (12, 0.0, 40, 0.0, 10, 0.0, 0, 0, 1, 1),
     (8, 0.0, 25, 0.0, 3, 1.0, 0, 0, 1, 1),
     (15, 0.1, 12, 0.0, 14, 0.0, 0, 0, 1, 1),
+    (5, 1.0, 4, 1.0, 6, 1.0, 0, 1, 1, 1),  # several of them, and what follows
+    (4, 1.0, 5, 1.0, 3, 1.0, 0, 1, 0, 1),
+    (3, 0.0, 3, 1.0, 2, 1.0, 0, 1, 0, 1),
+    (9, 0.0, 4, 1.0, 0, 0.0, 0, 1, 1, 1),
     (25, 0.0, 60, 0.0, 30, 0.0, 0, 1, 0, 1),  # list items and cells of an article
     (7, 0.0, 8, 0.0, 6, 0.0, 0, 1, 0, 1),
     (12, 0.0, 90, 0.0, 0, 0.0, 1, 0, 0, 0),  # footer
@@ -158,9 +167,16 @@ PLAIN, LAYOUT, OTHER, SURE, UNSHOWN = range(5)
 HOLDS = {LAYOUT: 0.5, OTHER: 0.95}
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element has the attribute ``hidden`` or a style that doesn't show it."""
+    if not MAY_HIDE.search(attributes):
+        return False
+    return any(name.lower() == "hidden" or name.lower() == "style" and NO_DISPLAY.search(value) for name, value in ATTRIBUTE.findall(attributes))
+
+
 def tag_mark(name: str, attributes: str, in_main: bool) -> int:
     """What a tag says by its name, class, id and role."""
-    if attributes and HIDDEN.search(attributes):
+    if attributes and hides(attributes):
         return UNSHOWN
     if name == "header" and in_main or name in MAIN_ELEMENTS or name == "body" or name == "html":
         return PLAIN  # an article's own header holds its heading
@@ -226,6 +242,7 @@ def blocks(page: str) -> list[Block]:
     linked: list[str] = []
     elements = [Element("")]
     stack = elements[:]  # the page and its open block-level elements
+    n_open = Counter()  # how many of them have each name
     in_link = False
 
     def close() -> None:
@@ -240,6 +257,7 @@ def blocks(page: str) -> list[Block]:
     def leave(depth: int) -> None:
         while len(stack) > depth:
             e = stack.pop()
+            n_open[e.name] -= 1
             if e.name == "article" or e.name == "main" and not e.article:
                 e.article = max(e.article, e.words)
             if e.mark != UNSHOWN:
@@ -275,9 +293,8 @@ def blocks(page: str) -> list[Block]:
             close()
             in_link = False
             if ends:
-                opened = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), None)
-                if opened is not None:
-                    leave(opened)
+                if n_open[name]:
+                    leave(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name))
             else:
                 if stack[-1].name == "p":  # a block-level element ends an open paragraph
                     leave(len(stack) - 1)
@@ -288,6 +305,7 @@ def blocks(page: str) -> list[Block]:
                 if name in MAIN_ELEMENTS:
                     e.main = e
                 stack.append(e)
+                n_open[name] += 1
                 elements.append(e)
     if at < len(page):
         text(page[at:])
