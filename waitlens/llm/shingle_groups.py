@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from waitlens.llm.components import components
 from waitlens.llm.membership import membership
-from waitlens.llm.tables import read, store
+from waitlens.llm.tables import discard, read, store
 from waitlens.llm.words import BASE, Words, blocks, mix, shingle_hashes
 from waitlens.session import new_work_dir
 
@@ -267,6 +267,10 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
     members = some.select("digest", F.explode(shared(F.col("parts"))).alias("part")).join(common, "part").distinct()
     members = store(members, f"{work}/members")
+    # The parts of all sets are the largest table here; only those in ``members`` are needed from now on.
+    described = store(described.drop("parts"), f"{work}/sizes")
+    some = described.where("doc_id is not null and n_shingles > 0")
+    discard(spark, f"{work}/described")
     first = some.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     wanted = first.join(members.select("digest").distinct(), "digest")
     sets = store(_tokens_of(docs, store(wanted, f"{work}/wanted"), words), f"{work}/sets")
