@@ -38,12 +38,6 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def discard(spark: SparkSession, path: str) -> None:
-    """Delete a table that this run wrote and no later step reads."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def fold(key: str, folds: int) -> Column:
     """A row's fold, from the CRC-32 of its key as text; null keys are in fold 0."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds, F.lit(0))
