@@ -86,6 +86,8 @@ LABELLED = (
     (40, 0.1, 1, 1.0, 9, 0.0, 1, 0, 0, 0),
     (9, 0.0, 14, 0.0, 60, 0.0, 0, 1, 1, 1),  # heading
     (5, 0.0, 1, 1.0, 45, 0.0, 0, 0, 1, 1),
+    (4, 0.0, 1, 1.0, 17, 0.0, 0, 0, 1, 1),
+    (3, 0.0, 2, 1.0, 8, 0.0, 0, 0, 1, 1),
     (60, 0.0, 9, 0.0, 80, 0.0, 0, 1, 1, 1),  # paragraphs
     (1, 0.0, 70, 0.0, 1, 0.0, 0, 1, 1, 1),
     (1, 0.0, 1, 0.0, 12, 0.0, 0, 1, 1, 1),
@@ -106,6 +108,9 @@ LABELLED = (
     (15, 0.1, 12, 0.0, 14, 0.0, 0, 0, 1, 1),
     (5, 1.0, 4, 1.0, 6, 1.0, 0, 1, 1, 1),  # several of them, and what follows
     (4, 1.0, 5, 1.0, 3, 1.0, 0, 1, 0, 1),
+    (1, 0.0, 0, 0.0, 0, 0.0, 0, 1, 0, 1),  # single words
+    (1, 0.3, 0, 0.0, 3, 0.0, 0, 1, 0, 1),
+    (1, 0.0, 0, 0.0, 50, 0.0, 0, 1, 1, 1),
     (3, 0.0, 3, 1.0, 2, 1.0, 0, 1, 0, 1),
     (9, 0.0, 4, 1.0, 0, 0.0, 0, 1, 1, 1),
     (25, 0.0, 60, 0.0, 30, 0.0, 0, 1, 0, 1),  # list items and cells of an article
