@@ -4,6 +4,7 @@
     python -m waitlens run park_wait_stats --source DIR --out DIR [--format csv] [--master local[*]]
     python -m waitlens consolidate --source DIR --table DIR --reports DIR [--csv DIR] [--collected DIR]
     python -m waitlens collect --source DIR --out DIR --reports DIR
+    python -m waitlens consumed-files --source DIR --table DIR --out DIR
     python -m waitlens closure-reports --source DIR --out DIR [--run-date YYYY-MM-DD]
     python -m waitlens export-dimensions --source DIR --out DIR [--year 2026]
     python -m waitlens pilot-splits --source DIR --out DIR
@@ -17,11 +18,11 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from waitlens.plans import analysis, collection, consolidation, dimensions, pilot
+from waitlens.plans import analysis, collection, consolidation, dimensions, pilot, retirement
 from waitlens.session import build_session
 from waitlens.sources.sinks import write_csv
 
-MODULES = (analysis, consolidation, collection, dimensions, pilot)
+MODULES = (analysis, consolidation, collection, dimensions, pilot, retirement)
 
 
 def reporting_jobs() -> dict[str, Callable]:
@@ -89,6 +90,7 @@ def main(argv: list[str] | None = None) -> int:
 OPERATIONS = {
     "consolidate": ["table", "reports"],
     "collect": ["out", "reports"],
+    "consumed-files": ["table", "out"],
     "closure-reports": ["out"],
     "export-dimensions": ["out"],
     "pilot-splits": ["out"],
@@ -100,6 +102,8 @@ def run_operation(spark, args) -> None:
         consolidation.run_consolidation(spark, args.source, args.table, args.reports, args.csv, args.collected)
     elif args.command == "collect":
         collection.run_collection(spark, args.source, args.out, args.reports)
+    elif args.command == "consumed-files":
+        retirement.list_consumed_files(spark, args.source, args.table, args.out)
     elif args.command == "closure-reports":
         analysis.save_closure_reports(analysis.history(spark, args.source), args.out, args.run_date)
     elif args.command == "export-dimensions":

@@ -37,11 +37,15 @@ def flatten_catalog(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     later steps their order.
     """
     decoded, rejected = split_responses(responses, "array")
-    latest = latest_per_key(decoded, "url", ["payload"])
-    companies = latest.select("url", "fetched_at", F.posexplode(json_elements(F.col("payload"), "$")).alias("company_pos", "_company"))
+    return catalog_parks(latest_per_key(decoded, "url", ["payload"])), rejected
+
+
+def catalog_parks(decoded: DataFrame) -> DataFrame:
+    """One row per park of decoded catalog responses (``url``, ``fetched_at``, ``payload``)."""
+    companies = decoded.select("url", "fetched_at", F.posexplode(json_elements(F.col("payload"), "$")).alias("company_pos", "_company"))
     parks = companies.select("*", F.posexplode(json_elements(F.col("_company"), "$.parks")).alias("park_pos", "_park"))
     park = F.col("_park")
-    rows = parks.select(
+    return parks.select(
         "url",
         json_text(F.col("_company"), "$.name").alias("company"),
         json_long(park, "$.id").alias("park_id"),
@@ -53,7 +57,6 @@ def flatten_catalog(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
         json_text(park, "$.timezone").alias("timezone"),
         "fetched_at", "company_pos", "park_pos",
     )
-    return rows, rejected
 
 
 def park_id_map(catalog_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,3 +119,32 @@ def holiday_maps(park_calendars: DataFrame, holidays: DataFrame) -> DataFrame:
     return joined.select(
         "park", "calendar_id", holidays_col.alias("holidays"), F.size(holidays_col).cast("int").alias("n_holidays")
     )
+
+
+def slug_owners(responses: DataFrame) -> DataFrame:
+    """Every slug a catalog park ever had: ``slug``, ``n_owners`` and, with one owner, its ``park_id`` and ``current_slug``.
+
+    All usable responses count, not only the latest, since parks get new names.
+    A park's current slug is that of its last entry by response time, url and
+    position.
+    """
+    decoded, _ = split_responses(responses, "array")
+    named, _ = require_fields(catalog_parks(decoded), ["park_id", "park"])
+    entries = named.withColumn("slug", park_slug("park"))
+    last = F.max_by("slug", F.struct("fetched_at", "url", "company_pos", "park_pos"))
+    current = entries.groupBy("park_id").agg(last.alias("current_slug"))
+    owners = entries.groupBy("slug").agg(F.count_distinct("park_id").alias("n_owners"), F.min("park_id").alias("park_id"))
+    owners = owners.withColumn("park_id", F.when(F.col("n_owners") == 1, F.col("park_id")))
+    return owners.join(current, "park_id", "left").select("slug", "n_owners", "park_id", "current_slug")
+
+
+def with_current_parks(rows: DataFrame, owners: DataFrame) -> DataFrame:
+    """``rows`` with ``park_name`` as the catalog has it now, the ``park_id`` that owns it, and the name it was ``polled_as``.
+
+    A name without exactly one owner is only lower-cased and has no ``park_id``.
+    """
+    known = owners.filter("n_owners = 1").drop("n_owners")
+    joined = rows.join(known, F.lower(rows["park_name"]) == known["slug"], "left")
+    name = F.coalesce("current_slug", F.lower("park_name")).alias("park_name")
+    columns = [name if c == "park_name" else F.col(c) for c in rows.columns]
+    return joined.select(*columns, "park_id", F.col("park_name").alias("polled_as"))

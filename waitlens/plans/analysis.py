@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from waitlens.operators import closures, profiling, waits
+from waitlens.operators import closures, crowds, profiling, waits
 from waitlens.operators.waits import asc, desc
 from waitlens.plans.dimensions import HOLIDAY_YEAR, holiday_long_table
 from waitlens.session import ensure_utc
@@ -378,3 +378,13 @@ def holiday_wait_effect(spark: SparkSession, source_dir: str, year: int = HOLIDA
     """Each park's mean wait on its holidays, beside that of ordinary days of the same weekday."""
     clean = clean_history(spark, source_dir).filter(F.year("local_date") == year)
     return waits.holiday_effect(clean, holiday_long_table(spark, source_dir, year))
+
+
+def park_crowd_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How busy each day was in each park, adjusted for the rides and hours that were observed."""
+    return crowds.crowd_index(crowds.observed_waits(clean_history(spark, source_dir)))
+
+
+def plan_park_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each park and weekday, which ride to take in which hour to save the most waiting."""
+    return crowds.visit_plans(crowds.observed_waits(clean_history(spark, source_dir)))

@@ -45,6 +45,12 @@ def silent_poll_routes(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.silent_routes(routes, observations)
 
 
+def missed_polls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of hours in which a deployed route gave no usable response, and how many failed ones landed."""
+    ensure_utc(spark)
+    return ingest.missed_hours(read_table(spark, source_dir, "queue_responses"), read_table(spark, source_dir, "poll_routes"))
+
+
 def append_observations(observations: DataFrame, root: str) -> None:
     """Append raw observations to a folder partitioned by park and UTC poll date.
 

@@ -162,6 +162,25 @@ SELECT l.run AS poll_date, count(*) AS rows_after
 FROM lands l JOIN park_zones z ON lower(l.park_name) = z.park_name
 GROUP BY l.run"""
 
+RETIRE_LANDED_FILES_SQL = f"""
+WITH {CONSOLIDATED_CTES},
+stored AS (SELECT DISTINCT {OBS}, true AS is_stored FROM consolidated),
+usable AS (
+  SELECT t.source_file, coalesce(s.is_stored, false) AS is_stored,
+         t.park_name IS NULL OR lower(t.park_name) NOT IN (SELECT park_name FROM park_zones) AS waits
+  FROM typed t LEFT JOIN stored s
+    ON {' AND '.join(f't.{c} IS NOT DISTINCT FROM s.{c}' for c in OBS.split(', '))}
+  WHERE t.last_update IS NOT NULL),
+counts AS (
+  SELECT source_file, count(*) FILTER (WHERE is_stored) AS n_stored,
+         count(*) FILTER (WHERE NOT is_stored AND waits) AS n_waiting,
+         count(*) FILTER (WHERE NOT is_stored AND NOT waits) AS n_filtered
+  FROM usable GROUP BY source_file)
+SELECT source_file, count(*) AS n_lines, coalesce(any_value(n_stored), 0) AS n_stored,
+       coalesce(any_value(n_waiting), 0) AS n_waiting, coalesce(any_value(n_filtered), 0) AS n_filtered,
+       coalesce(any_value(n_waiting) = 0, false) AS retire
+FROM ride_polls LEFT JOIN counts USING (source_file) GROUP BY source_file"""
+
 # The same over the collector lines and the rows collected from API responses, as text.
 COLLECT_TO_HISTORY_SQL = CONSOLIDATE_WAIT_HISTORY_SQL.replace("FROM ride_polls", f"""FROM (
   SELECT * FROM ride_polls

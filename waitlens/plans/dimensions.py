@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from waitlens.operators import dimensions, zones
 from waitlens.session import ensure_utc
@@ -93,3 +94,22 @@ def unresolved_park_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_park_zones(completed: DataFrame, target_dir: str) -> None:
     """Write a completed zone table as the ``park_zones`` table that the consolidation reads."""
     completed.select("park_name", "timezone").write.mode("overwrite").parquet(table_path(target_dir, "park_zones"))
+
+
+def _owned_history(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    ensure_utc(spark)
+    owners = dimensions.slug_owners(read_table(spark, source_dir, "catalog_responses"))
+    return read_table(spark, source_dir, "wait_history"), owners
+
+
+def unify_renamed_parks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The history with each park under its current name, whatever the catalog called it when it was polled."""
+    return dimensions.with_current_parks(*_owned_history(spark, source_dir))
+
+
+def disputed_park_names(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Park names of the history that no catalog park owns, or several do, with their number of rows."""
+    rows, owners = _owned_history(spark, source_dir)
+    names = rows.groupBy(F.lower("park_name").alias("slug")).agg(F.count(F.lit(1)).alias("n_rows"))
+    n_owners = F.coalesce("n_owners", F.lit(0).cast("long"))
+    return names.join(owners, "slug", "left").filter(n_owners != 1).select(F.col("slug").alias("park_name"), n_owners.alias("n_owners"), "n_rows")

@@ -139,10 +139,55 @@ SELECT park_name, timezone, 'table' AS source FROM stated
 UNION ALL
 SELECT park_name, timezone, 'catalog' FROM named WHERE park_name NOT IN (SELECT park_name FROM stated)"""
 
+MISSED_POLLS_SQL = f"""
+WITH hours AS (
+  SELECT unnest(generate_series(date_trunc('hour', min(fetched_at)), date_trunc('hour', max(fetched_at)), INTERVAL 1 HOUR)) AS hour
+  FROM queue_responses),
+covered AS (
+  SELECT url, date_trunc('hour', fetched_at) AS hour FROM queue_responses
+  WHERE status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND len(json_extract(body, '$.lands[*].rides[*]')) > 0),
+missed AS (
+  SELECT p.url, h.hour, h.hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY p.url ORDER BY h.hour) AS run
+  FROM (SELECT DISTINCT url FROM poll_routes) p, hours h
+  WHERE NOT EXISTS (SELECT 1 FROM covered c WHERE c.url = p.url AND c.hour = h.hour)),
+gaps AS (
+  SELECT url, min(hour) AS gap_start, max(hour) + INTERVAL 1 HOUR AS gap_end, count(*) AS n_hours FROM missed GROUP BY url, run)
+SELECT g.url, {PARK_FROM_FILE} AS park_name, gap_start, gap_end, n_hours,
+       (SELECT count(DISTINCT fetched_at) FROM queue_responses q
+        WHERE q.url = g.url AND q.fetched_at >= g.gap_start AND q.fetched_at < g.gap_end) AS n_failed
+FROM gaps g JOIN poll_routes p ON g.url = p.url"""
+
+# The catalog's parks of all usable responses instead of the latest ones.
+OWNER_CTES = f"""{CATALOG_CTES.replace(" QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) = 1", "")},
+entries AS (
+  SELECT *, lower(replace(park, ' ', '')) AS slug FROM catalog WHERE park_id IS NOT NULL AND park <> ''),
+owners AS (
+  SELECT slug, count(DISTINCT park_id) AS n_owners, min(park_id) AS park_id FROM entries GROUP BY slug),
+current_names AS (
+  SELECT park_id, slug AS current_slug FROM entries
+  QUALIFY row_number() OVER (PARTITION BY park_id ORDER BY fetched_at DESC, url DESC, company_pos DESC, park_pos DESC) = 1)"""
+
+UNIFY_RENAMED_PARKS_SQL = f"""
+WITH {OWNER_CTES}
+SELECT h.* REPLACE (coalesce(current_slug, lower(park_name)) AS park_name), c.park_id, h.park_name AS polled_as
+FROM wait_history h
+LEFT JOIN owners o ON o.slug = lower(h.park_name) AND o.n_owners = 1
+LEFT JOIN current_names c ON c.park_id = o.park_id"""
+
+DISPUTED_PARK_NAMES_SQL = f"""
+WITH {OWNER_CTES}
+SELECT lower(park_name) AS park_name, coalesce(any_value(n_owners), 0) AS n_owners, count(*) AS n_rows
+FROM wait_history h LEFT JOIN owners o ON o.slug = lower(h.park_name)
+GROUP BY 1 HAVING coalesce(any_value(n_owners), 0) <> 1"""
+
 # Job name -> reference SQL.
 DIMENSIONS_SQL = {
     "collect_queue_observations": COLLECT_QUEUE_OBSERVATIONS_SQL,
     "park_from_file_name": PARK_FROM_FILE_NAME_SQL,
+    "missed_polls": MISSED_POLLS_SQL,
+    "unify_renamed_parks": UNIFY_RENAMED_PARKS_SQL,
+    "disputed_park_names": DISPUTED_PARK_NAMES_SQL,
     "build_park_catalog": BUILD_PARK_CATALOG_SQL,
     "build_park_id_map": BUILD_PARK_ID_MAP_SQL,
     "build_poll_routes": BUILD_POLL_ROUTES_SQL,
