@@ -69,6 +69,15 @@ def test_lists_as_they_stood(spark):
     assert url_lists.judge_captures(frames[0].limit(0), frames[1]).count() == 0
 
 
+def test_very_long_urls_and_deep_entries(spark):
+    """URLs with very many path steps and labels; addresses are made up for the test."""
+    day = dt.datetime(2024, 1, 1)
+    urls = ["http://bad.example/a/b/" + "s/" * 50_000, "http://" + "w." * 20_000 + "bad.example/a/b", "http://bad.example/a/c"]
+    captures = spark.createDataFrame([(i, u, day) for i, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    events = spark.createDataFrame([("a", "block", "bad.example/a/b", "add", day), ("a", "allow", "example", "add", day)], "list_name string, verdict string, entry string, action string, dated_at timestamp")
+    assert {r.page_id: r.entry for r in url_lists.judge_captures(captures, events).collect()} == {0: "bad.example/a/b", 1: "bad.example/a/b", 2: "example"}
+
+
 PAGE = """<!doctype html><html><head><title>T</title><style>p{}</style></head><body>
 <header><h1>Site name</h1></header><nav><ul><li><a href=/a>Home</a><li><a href=/b>News</a></ul></nav>
 <div class="cookie-notice"><p>We use cookies to serve you better on every page.</p></div>

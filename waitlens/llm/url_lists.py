@@ -42,13 +42,17 @@ def active_intervals(events: DataFrame) -> DataFrame:
     return changes.withColumn("valid_to", F.lead("dated_at").over(history)).where("on").select("list_name", "verdict", "entry", F.col("dated_at").alias("valid_from"), "valid_to")
 
 
-def covering_entries(url: Column) -> Column:
-    """Every entry that would cover a URL: its domain, the domains above it, and each with the paths above the page."""
+def covering_entries(url: Column, labels: int, steps: int) -> Column:
+    """Every entry of at most so many domain labels and path steps that would cover a URL.
+
+    These are its domain and the domains above it, each with the paths above the
+    page. The bounds keep very long URLs from costing more than others.
+    """
     domain = F.regexp_replace(F.lower(F.regexp_extract(url, _URL, 1)), r"\.+$", "")
-    labels = F.split(domain, r"\.")
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
-    steps = F.filter(F.split(F.regexp_extract(url, _URL, 2), "/"), lambda x: x != "")
-    paths = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda i: F.concat_ws("/", F.lit(""), F.slice(steps, F.lit(1), i)))
+    last = F.slice(F.reverse(F.split(domain, r"\.")), 1, labels)
+    domains = F.transform(F.sequence(F.lit(1), F.size(last)), lambda i: F.array_join(F.reverse(F.slice(last, F.lit(1), i)), "."))
+    first = F.slice(F.filter(F.split(F.regexp_extract(url, _URL, 2), "/"), lambda x: x != ""), 1, steps)
+    paths = F.transform(F.sequence(F.lit(0), F.size(first)), lambda i: F.concat_ws("/", F.lit(""), F.slice(first, F.lit(1), i)))
     entries = F.flatten(F.transform(domains, lambda d: F.transform(paths, lambda p: F.concat(d, p))))
     return F.when(domain != "", F.array_distinct(entries))
 
@@ -60,8 +64,11 @@ def judge_captures(captures: DataFrame, events: DataFrame, url: str = "url", fet
     often costs no more than another.
     """
     seen = captures.select(F.col(url).alias("u"), F.col(fetched_at).cast("timestamp").alias("t")).na.drop().distinct()
-    asked = seen.select("u", "t", F.explode(covering_entries(F.col("u"))).alias("entry"))
     valid = active_intervals(events)
+    entry = normalised(F.col("entry"))
+    most = lambda text, mark: F.coalesce(F.max(F.size(F.split(text, mark))), F.lit(1))
+    labels, path = events.agg(most(F.regexp_extract(entry, "^[^/]*", 0), r"\."), most(entry, "/")).first()
+    asked = seen.select("u", "t", F.explode(covering_entries(F.col("u"), labels, path - 1)).alias("entry"))
     active = asked.join(valid, (asked["entry"] == valid["entry"]) & (asked["t"] >= valid["valid_from"]) & (valid["valid_to"].isNull() | (asked["t"] < valid["valid_to"])))
     first = F.max(F.struct(F.length(valid["entry"]).alias("size"), valid["verdict"].alias("verdict"), valid["list_name"].alias("list_name"), valid["entry"].alias("entry")))
     judged = active.groupBy("u", "t").agg(first.alias("by")).select("u", "t", "by.verdict", F.col("by.list_name").alias("by_list"), F.col("by.entry").alias("by_entry"))
