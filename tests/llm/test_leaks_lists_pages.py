@@ -46,6 +46,17 @@ def test_short_items_wherever_words_are_replaced(spark):
     assert {tuple(r) for r in benchmark_leaks.find_leaks(*frames).collect()} == want
 
 
+def test_items_without_id_and_of_one_word(spark):
+    """Sentences made up for the test."""
+    docs = spark.createDataFrame([(1, "he said the seven grey owls left at dawn again"), (2, "Paris is far"), (3, "what is the name of the longest pier here")], "doc_id long, text string")
+    items = [(None, "the seven grey owls left at dawn"), (None, "the name of the longest pier"), (5, "Paris"), (5, "seven grey owls left")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    pairs = lambda **least: sorted(((r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, benchmark, **least).collect()), key=str)
+    assert pairs() == [(1, 5), (1, None), (2, 5), (3, None)]
+    assert pairs(least_words=5) == [(1, None), (3, None)]
+    assert benchmark_leaks.find_leaks(docs, benchmark.limit(0)).count() == benchmark_leaks.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
 def test_lists_as_they_stood(spark):
     day = lambda n: dt.datetime(2024, 1, n)
     events = [

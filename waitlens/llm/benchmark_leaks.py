@@ -138,20 +138,23 @@ def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, in
     return low + start, stop - start, int(upto[stop] - upto[start])
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
     """One row for each document and benchmark item that overlap.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``. ``first_word`` (in the document), ``n_words`` and ``n_same`` tell
-    the longest overlap.
+    ``text``. Items of equal words count once, under their smallest id; items
+    without an id are found too. Those of fewer than ``least_words`` words are left
+    out: a single word is in many documents that never saw the benchmark.
+    ``first_word`` (in the document), ``n_words`` and ``n_same`` tell the longest
+    overlap. Without documents or items there are no rows.
     """
     spark = docs.sparkSession
     work = new_work_dir(spark, "leaks")
-    _stretch_table(benchmark.select("item_id", "text"), "item_id", None).groupBy("words").agg(
+    _stretch_table(benchmark.select("item_id", "text"), "item_id", None).where(F.size("words") >= least_words).groupBy("words").agg(
         F.min("item_id").alias("item_id"), F.first("seeds").alias("seeds"), F.first("places").alias("places")
-    ).write.parquet(f"{work}/items")
+    ).withColumn("item", F.monotonically_increasing_id()).write.parquet(f"{work}/items")
     items = spark.read.parquet(f"{work}/items")
-    seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(F.col("s.seeds").alias("seed"), "item_id", F.col("s.places").alias("item_place")).distinct()
+    seeds = items.select("item", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select(F.col("s.seeds").alias("seed"), "item", F.col("s.places").alias("item_place")).distinct()
     known = membership(seeds, "seed")
     sizes = [r[0] for r in items.select(F.least(F.size("words"), F.lit(OVERLAP_WORDS))).distinct().collect()]
     kinds = sorted({max(k for k in SEEDS if k <= n) for n in sizes})
@@ -162,7 +165,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         found.select("stretch", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
         .select("stretch", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"))
         .join(seeds, "seed")
-        .select("stretch", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .select("stretch", "item", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
     )
 
@@ -175,17 +178,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return pa.array(rows, pa.struct([("start", pa.int32()), ("n_words", pa.int32()), ("n_same", pa.int32())]))
 
     # Of each stretch, only the words beside the item go on: a short item can meet a long stretch many times.
-    sized = meetings.join(items.select("item_id", F.size("words").alias("n_item")), "item_id")
+    sized = meetings.join(items.select("item", F.size("words").alias("n_item")), "item")
     low, high = F.greatest("shift", F.lit(0)), F.least(F.size("doc_words"), F.col("n_item") + F.col("shift"))
     beside = (
         sized.join(found.select("stretch", "doc_id", "first", F.col("words").alias("doc_words")), "stretch")
         .where(high - low >= F.least("n_item", F.lit(OVERLAP_WORDS)))
-        .select("doc_id", "item_id", (F.col("first") + low).alias("first"), F.slice("doc_words", low + 1, high - low).alias("doc_words"), F.least("shift", F.lit(0)).alias("shift"))
+        .select("doc_id", "item", (F.col("first") + low).alias("first"), F.slice("doc_words", low + 1, high - low).alias("doc_words"), F.least("shift", F.lit(0)).alias("shift"))
     )
-    both = beside.join(items.select("item_id", F.col("words").alias("item_words")), "item_id")
-    checked = both.select("doc_id", "item_id", "first", overlap("doc_words", "item_words", "shift").alias("o")).where("o is not null")
+    both = beside.join(items.select("item", F.col("words").alias("item_words")), "item")
+    checked = both.select("doc_id", "item", "first", overlap("doc_words", "item_words", "shift").alias("o")).where("o is not null")
     best = F.max(F.struct(F.col("o.n_words"), F.col("o.n_same"), (-(F.col("first") + F.col("o.start"))).alias("before")))
-    return checked.groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", (-F.col("b.before")).alias("first_word"), "b.n_words", "b.n_same")
+    found = checked.groupBy("doc_id", "item").agg(best.alias("b")).join(items.select("item", "item_id"), "item")
+    return found.select("doc_id", "item_id", (-F.col("b.before")).alias("first_word"), "b.n_words", "b.n_same")
 
 
 def leaked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
