@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from waitlens.operators import cleaning, history
 from waitlens.plans import consolidation
 from waitlens.schemas import OBSERVATION_COLUMNS
-from waitlens.session import ensure_utc, new_work_dir
+from waitlens.session import checkpoint_root, ensure_utc, new_work_dir
 from waitlens.sources import read_table
 
 
@@ -49,7 +49,8 @@ def list_consumed_files(spark: SparkSession, source_dir: str, table_path: str, l
     ensure_utc(spark)
     lines = read_table(spark, source_dir, "ride_polls")
     stored = consolidation.read_consolidated(spark, table_path)
-    judged = judge_files(lines, stored, consolidation.usable_zones(spark, source_dir))
+    checkpoint_root(spark)
+    judged = judge_files(lines, stored, consolidation.usable_zones(spark, source_dir)).checkpoint()
     judged.filter("retire").select("source_file").write.mode("overwrite").parquet(list_path)
     return judged
 
