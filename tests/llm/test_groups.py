@@ -80,6 +80,15 @@ def test_linked_sets_share_a_part():
                     assert len(np.intersect1d(shingle_groups.part_signatures(a, percent), shingle_groups.part_signatures(np.sort(b), percent)))
 
 
+def test_keys_of_repeated_parts(spark):
+    """Of parts packed by several tasks, those that two sets have are found."""
+    rng = np.random.default_rng(1)
+    own, shared = rng.integers(-(1 << 63), 1 << 63, (40, 50)), rng.integers(-(1 << 63), 1 << 63, 20)
+    described = spark.createDataFrame([(i, [*map(int, own[i]), int(shared[i // 2])]) for i in range(40)], "digest long, parts array<long>")
+    keys = {r.key for r in shingle_groups._repeated_keys(described.repartition(3), 4).collect()}
+    assert keys == set(shingle_groups.part_keys(shared.view(np.uint64), 4).view(np.int64).tolist())
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 199), (199, 200), (None, 5)]
     got = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

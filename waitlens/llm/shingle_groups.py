@@ -27,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -115,6 +116,53 @@ def digest(tokens: np.ndarray) -> int:
     return int(mix(total[:1] + total[1:] * np.uint64(BASE)).view(np.int64)[0])
 
 
+#: Bits of a part that are compared within a range of parts, and parts that a task packs at once.
+KEY_BITS, PACKED_PARTS = 32, 1 << 21
+
+
+def part_keys(parts: np.ndarray, range_bits: int) -> np.ndarray:
+    """The leading bits of parts by which repeated ones are found, spread over 64 bits."""
+    return mix(parts >> np.uint64(64 - range_bits - KEY_BITS))
+
+
+def _repeated_keys(described: DataFrame, range_bits: int) -> DataFrame:
+    """``key`` (see :func:`part_keys`) of every part that is in two sets or more.
+
+    Parts travel without their sets, packed in ranges, as four bytes each. Copies
+    in different tasks and parts that begin alike add keys that only one set has.
+    """
+
+    def packed(parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(parts) >> np.uint64(64 - range_bits - KEY_BITS))
+        keys = keys[np.concatenate([[True] * min(2, len(keys)), keys[2:] != keys[:-2]])]  # two of each tell enough
+        ranges, starts = np.unique(keys >> np.uint64(KEY_BITS), return_index=True)
+        rows = [k.tobytes() for k in np.split(keys.astype(np.uint32), starts[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(ranges.astype(np.int64)), pa.array(rows, pa.binary())], names=["range", "keys"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, held, n = set(), [], 0
+        for batch in batches:
+            for row, one in enumerate(batch["digest"].to_pylist()):
+                if one not in seen:
+                    seen.add(one)
+                    held.append(batch["parts"][row].values.to_numpy().view(np.uint64))
+                    n += len(held[-1])
+            if n >= PACKED_PARTS:
+                yield packed(held)
+                seen, held, n = set(), [], 0
+        if n:
+            yield packed(held)
+
+    def repeated(group: pa.Table) -> pa.Table:
+        keys = np.sort(np.frombuffer(b"".join(group["keys"].to_pylist()), np.uint32))
+        twice = np.unique(keys[1:][keys[1:] == keys[:-1]]).astype(np.uint64)
+        found = mix(twice | np.uint64(group["range"][0].as_py() << KEY_BITS))
+        return pa.table({"key": pa.array(found.view(np.int64))})
+
+    rows = described.select("digest", "parts").mapInArrow(pack, "range long, keys binary")
+    return rows.groupBy("range").applyInArrow(repeated, "key long")
+
+
 def _tokens_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
     """``digest`` and ``tokens`` of the wanted sets (``doc_id``, ``digest``), from their documents' texts."""
     may_be = membership(wanted, "doc_id")
@@ -139,6 +187,23 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
+def _members(described: DataFrame, n: int, work: str) -> DataFrame:
+    """``part`` and ``digest`` for each part that different sets have in common, of ``n`` described documents."""
+    range_bits = max(4, (n >> 10).bit_length())
+    may_be = membership(store(_repeated_keys(described, range_bits), f"{work}/repeated"), "key")
+
+    @F.arrow_udf("array<long>")
+    def shared(parts: pa.Array) -> pa.Array:
+        values, ends = parts.values.to_numpy()[parts.offsets[0].as_py() :], parts.offsets.to_numpy() - parts.offsets[0].as_py()
+        held = may_be(part_keys(values[: ends[-1]].view(np.uint64), range_bits))
+        upto = np.concatenate([[0], np.cumsum(held)])
+        return pa.ListArray.from_arrays(upto[ends].astype(np.int32), pa.array(values[: ends[-1]][held]))
+
+    found = store(described.select("digest", F.explode(shared(F.col("parts"))).alias("part")).distinct(), f"{work}/found")
+    common = found.groupBy("part").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high").select("part")
+    return found.join(common, "part")
+
+
 def link_sets(sets: DataFrame, members: DataFrame, percent: int, work: str) -> DataFrame:
     """Links (``a``, ``b``) that connect all similar sets.
 
@@ -250,23 +315,12 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     spark = docs.sparkSession
     work = new_work_dir(spark, "shingles")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = store(_describe(docs, words, percent), f"{work}/described")
+    # The parts take much room and are only needed to find the members.
+    with_parts = _describe(docs, words, percent).persist(StorageLevel.DISK_ONLY)
+    described = store(with_parts.select("doc_id", "n_shingles", "digest"), f"{work}/described")
     some = described.where("doc_id is not null and n_shingles > 0")
-
-    parts = some.select("digest", F.explode("parts").alias("part"))
-    common = parts.groupBy("part").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high").select("part")
-    common = store(common, f"{work}/common")
-    may_be = membership(common, "part")
-
-    @F.arrow_udf("array<long>")
-    def shared(parts: pa.Array) -> pa.Array:
-        values, ends = parts.values.to_numpy()[parts.offsets[0].as_py() :], parts.offsets.to_numpy() - parts.offsets[0].as_py()
-        held = may_be(values[: ends[-1]].view(np.uint64))
-        upto = np.concatenate([[0], np.cumsum(held)])
-        return pa.ListArray.from_arrays(upto[ends].astype(np.int32), pa.array(values[: ends[-1]][held]))
-
-    members = some.select("digest", F.explode(shared(F.col("parts"))).alias("part")).join(common, "part").distinct()
-    members = store(members, f"{work}/members")
+    members = store(_members(with_parts.where("doc_id is not null and n_shingles > 0"), some.count(), work), f"{work}/members")
+    with_parts.unpersist(blocking=True)
     first = some.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     wanted = first.join(members.select("digest").distinct(), "digest")
     sets = store(_tokens_of(docs, store(wanted, f"{work}/wanted"), words), f"{work}/sets")
