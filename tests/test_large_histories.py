@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from waitlens.plans import consolidation
+from waitlens.plans import consolidation, forecast
 from waitlens.sources import read_table
 
 
@@ -14,3 +14,8 @@ def test_more_readings_are_compared_by_more_tasks(spark, sf0001, monkeypatch):
     found = consolidation.conflicting_readings(spark, sf0001)
     assert found.rdd.getNumPartitions() == read_table(spark, sf0001, "wait_history").count() // 500 + 1
     assert Counter(map(str, found.collect())) == want
+
+
+def test_forecast_reads_the_cleaned_rows_once_written(spark, sf0001):
+    files = forecast.ride_wait_forecast(spark, sf0001).inputFiles()
+    assert files and not any("wait_history" in f for f in files)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from waitlens.plans.analysis import clean_history
 from waitlens.plans.pilot import predict_from_groups
+from waitlens.session import new_work_dir
 
 FORECAST_DAYS = 7
 HOUR_KEY = ["park_name", "ride_name", "local_date", "local_hour"]
@@ -21,7 +22,11 @@ PRIOR_ROWS = 8
 
 def forecast_hours(clean: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     """Every ride hour of the last ``days`` dates with its mean wait and the one predicted from all earlier rows."""
-    rows = clean.filter(F.col("ride_name").isNotNull()).withColumn("park_name", F.lower("park_name"))
+    spark, path = clean.sparkSession, f"{new_work_dir(clean.sparkSession, 'forecast')}/rows"
+    # Written once, since cleaning is the expensive part and the rows are read several times.
+    named = clean.filter(F.col("ride_name").isNotNull()).withColumn("park_name", F.lower("park_name"))
+    named.select(*HOUR_KEY, "local_day_of_week", "wait_time").write.parquet(path)
+    rows = spark.read.parquet(path)
     from_date = F.date_sub(rows.agg(F.max("local_date")).scalar(), days - 1)
     train = rows.filter(F.col("local_date") < from_date).select(*HOUR_KEY, "local_day_of_week", "wait_time").withColumn("split", F.lit("train"))
     hours = rows.filter(F.col("local_date") >= from_date).groupBy(*HOUR_KEY).agg(

@@ -109,9 +109,11 @@ def predict_from_groups(features: DataFrame, label: str, groups: list[list[str]]
     scored = features.filter(F.col("split") == "test")
     total, n = train.agg(F.coalesce(F.sum(label), F.lit(0)), F.count(label)).first()
     estimate = F.lit(total / max(n, 1))
+    # All groups add up the sums of the finest ones.
+    finest = train.groupBy(*dict.fromkeys(k for keys in groups for k in keys)).agg(F.sum(label).alias("_sum"), F.count(label).alias("_n"))
     for level, keys in enumerate(groups):
         names = [f"_{level}_{k}" for k in keys]
-        means = train.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, names)]).agg(F.sum(label).alias(f"_sum{level}"), F.count(label).alias(f"_n{level}"))
+        means = finest.groupBy(*[F.col(k).alias(a) for k, a in zip(keys, names)]).agg(F.sum("_sum").alias(f"_sum{level}"), F.sum("_n").alias(f"_n{level}"))
         same = reduce(and_, [scored[k].eqNullSafe(means[a]) for k, a in zip(keys, names)])
         scored = scored.join(means, same, "left").drop(*names)
         seen, rows = F.coalesce(f"_sum{level}", F.lit(0)), F.coalesce(f"_n{level}", F.lit(0))
