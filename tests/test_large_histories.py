@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 from waitlens.plans import consolidation, forecast
+from waitlens.session import new_work_dir
 from waitlens.sources import read_table
 
 
@@ -16,6 +17,16 @@ def test_more_readings_are_compared_by_more_tasks(spark, sf0001, monkeypatch):
     assert Counter(map(str, found.collect())) == want
 
 
+def test_stored_history_equals_the_consolidated_one(spark, sf0001):
+    path = f"{new_work_dir(spark, 'stored')}/history"
+    consolidation.store_consolidated(spark, sf0001, path)
+    want = Counter(consolidation.consolidate_wait_history(spark, sf0001).collect())
+    assert Counter(consolidation.read_consolidated(spark, path).collect()) == want
+    date = max(r.last_update.date() for r in want)
+    some = consolidation.read_consolidated(spark, path, [date]).collect()
+    assert Counter(some) == Counter(r for r in want.elements() if r.last_update.date() == date)
+
+
 def test_forecast_reads_the_cleaned_rows_once_written(spark, sf0001):
     files = forecast.ride_wait_forecast(spark, sf0001).inputFiles()
     assert files and not any("wait_history" in f for f in files)

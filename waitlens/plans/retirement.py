@@ -48,7 +48,9 @@ def list_consumed_files(spark: SparkSession, source_dir: str, table_path: str, l
     """Judge the landed files by the history stored at ``table_path``; write the names of those to archive to ``list_path``."""
     ensure_utc(spark)
     lines = read_table(spark, source_dir, "ride_polls")
-    stored = consolidation.read_consolidated(spark, table_path)
+    # Equal readings are of one date, so the rest of the history stays unread.
+    dates = [d[0] for d in cleaning.type_poll_lines(lines).select(F.to_date("last_update")).distinct().collect()]
+    stored = consolidation.read_consolidated(spark, table_path, dates)
     checkpoint_root(spark)
     judged = judge_files(lines, stored, consolidation.usable_zones(spark, source_dir)).checkpoint()
     judged.filter("retire").select("source_file").write.mode("overwrite").parquet(list_path)
@@ -58,5 +60,5 @@ def list_consumed_files(spark: SparkSession, source_dir: str, table_path: str, l
 def retire_landed_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Consolidate and store the history, then say of each landed file whether anything in it is still needed."""
     work = new_work_dir(spark, "retirement")
-    consolidation.write_consolidated(consolidation.consolidate_wait_history(spark, source_dir), f"{work}/history")
+    consolidation.store_consolidated(spark, source_dir, f"{work}/history")
     return list_consumed_files(spark, source_dir, f"{work}/history", f"{work}/to_archive")
