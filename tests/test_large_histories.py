@@ -30,3 +30,13 @@ def test_stored_history_equals_the_consolidated_one(spark, sf0001):
 def test_forecast_reads_the_cleaned_rows_once_written(spark, sf0001):
     files = forecast.ride_wait_forecast(spark, sf0001).inputFiles()
     assert files and not any("wait_history" in f for f in files)
+
+
+def test_first_start_stores_the_history_at_once(spark, sf0001, monkeypatch):
+    """Nothing is stored yet, so there is nothing to compare the history with."""
+    monkeypatch.setattr(consolidation, "append_observations", None)
+    work, hist = new_work_dir(spark, "first"), read_table(spark, sf0001, "wait_history")
+    zones = consolidation.usable_zones(spark, sf0001)
+    consolidation.seed_history(spark, f"{work}/store", f"{work}/table", hist, zones)
+    want = consolidation.consolidate_observations(hist.select(*consolidation.OBSERVATION_COLUMNS).distinct(), zones)
+    assert Counter(consolidation.read_consolidated(spark, f"{work}/table").collect()) == Counter(want.collect())
