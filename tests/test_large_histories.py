@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from waitlens.operators import cleaning
 from waitlens.plans import consolidation, forecast
 from waitlens.session import new_work_dir
 from waitlens.sources import read_table
@@ -40,3 +41,18 @@ def test_first_start_stores_the_history_at_once(spark, sf0001, monkeypatch):
     consolidation.seed_history(spark, f"{work}/store", f"{work}/table", hist, zones)
     want = consolidation.consolidate_observations(hist.select(*consolidation.OBSERVATION_COLUMNS).distinct(), zones)
     assert Counter(consolidation.read_consolidated(spark, f"{work}/table").collect()) == Counter(want.collect())
+
+
+def test_observations_move_once_and_long_dates_are_cut(spark, sf0001, monkeypatch):
+    """Comparing with the store, judging snapshots and writing by date share one shuffle, however long a date is."""
+    monkeypatch.setattr(consolidation, "ROWS_A_TASK", 200)
+    work, hist = new_work_dir(spark, "gathered"), read_table(spark, sf0001, "wait_history")
+    zones, polls = consolidation.usable_zones(spark, sf0001), consolidation.typed_poll_rows(spark, sf0001)
+    consolidation.seed_history(spark, f"{work}/store", f"{work}/table", hist, zones)
+    merged = consolidation._merge_with_store(spark, f"{work}/store", polls)
+    judged = cleaning.drop_closed_gathered_snapshots(merged, (consolidation.UTC_DATE, consolidation.DATE_PART, "last_update", "park_name"))
+    assert judged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert merged.select(consolidation.DATE_PART).distinct().count() > 1
+    consolidation.fold_observations(spark, f"{work}/store", f"{work}/table", zones, polls)
+    want = Counter(consolidation.consolidate_wait_history(spark, sf0001).collect())
+    assert Counter(consolidation.read_consolidated(spark, f"{work}/table").collect()) == want
