@@ -68,6 +68,15 @@ def test_rows_without_id_and_repeated_rows(spark):
     assert shingle_groups.group_documents(docs.limit(0)).count() == 0
 
 
+def test_texts_of_wanted_sets_are_hashed_once(spark):
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "other words"), (None, "no id")], "doc_id long, text string")
+    tokens = next(shingle_groups.shingle_sets(["a b c d"], 3))
+    wanted = spark.createDataFrame([(1, shingle_groups.digest(tokens))], "doc_id long, digest long")
+    found = shingle_groups._tokens_of(docs, wanted, 3)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [r.tokens for r in found.collect()] == [tokens.view(np.int64).tolist()]
+
+
 def test_linked_sets_share_a_part():
     rng = np.random.default_rng(0)
     for percent in (80, 90):

@@ -33,6 +33,12 @@ def test_pieces_equal_the_library(texts):
         assert (row.piece_ids, row.piece_text) == (ids, model.decode(ids)), row.text
 
 
+def test_pieces_take_one_pass_through_python(texts):
+    """A second pass would need as many Python workers again, each with the whole table."""
+    plan = pieces.encode_documents(texts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_pieces_of_documents_equal_the_library(spark, sf0001):
     from sentencepiece import SentencePieceProcessor
 

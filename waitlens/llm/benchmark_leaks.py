@@ -186,7 +186,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> D
         .select("doc_id", "item", (F.col("first") + low).alias("first"), F.slice("doc_words", low + 1, high - low).alias("doc_words"), F.least("shift", F.lit(0)).alias("shift"))
     )
     both = beside.join(items.select("item", F.col("words").alias("item_words")), "item")
-    checked = both.select("doc_id", "item", "first", overlap("doc_words", "item_words", "shift").alias("o")).where("o is not null")
+    once = overlap.asNondeterministic()  # else Spark calls it for the filter and again for the rows
+    checked = both.select("doc_id", "item", "first", once("doc_words", "item_words", "shift").alias("o")).where("o is not null")
     best = F.max(F.struct(F.col("o.n_words"), F.col("o.n_same"), (-(F.col("first") + F.col("o.start"))).alias("before")))
     found = checked.groupBy("doc_id", "item").agg(best.alias("b")).join(items.select("item", "item_id"), "item")
     return found.select("doc_id", "item_id", (-F.col("b.before")).alias("first_word"), "b.n_words", "b.n_same")

@@ -173,6 +173,12 @@ def model_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
 
 
+def _lists(ids: list[np.ndarray]) -> pa.Array:
+    """An array of lists from the ids of each text."""
+    ends = np.cumsum([0] + [len(x) for x in ids], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
+
+
 def encode(text: Column, path: str | None = None) -> Column:
     """Array of the ids of a text column (null: no ids)."""
 
@@ -180,9 +186,7 @@ def encode(text: Column, path: str | None = None) -> Column:
     def piece_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         table = _table(model_path(path))
         for batch in batches:
-            found = [table.encode(x.as_py()) for x in batch]
-            ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), dtype=np.int32)))
+            yield _lists([np.frombuffer(table.encode(x.as_py()), dtype=np.int32) for x in batch])
 
     return piece_ids(text)
 
@@ -199,9 +203,21 @@ def decode(ids: Column, path: str | None = None) -> Column:
     return piece_text(ids)
 
 
-def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """``docs`` with ``piece_ids`` (ids of the whole text) and ``piece_text`` (those ids decoded)."""
-    return docs.withColumn("piece_ids", encode(F.col("text"), path)).withColumn("piece_text", decode(F.col("piece_ids"), path))
+def encode_documents(docs: DataFrame, path: str | None = None, ids: str = "piece_ids", text: str = "piece_text") -> DataFrame:
+    """``docs`` with the columns ``ids`` (ids of the whole text) and ``text`` (those ids decoded).
+
+    Both come from one pass through Python, so that half as many workers hold the table.
+    """
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = _table(model_path(path))
+        for batch in batches:
+            found = [np.frombuffer(table.encode(x.as_py()), dtype=np.int32) for x in batch]
+            decoded = pa.array([table.decode(x.tolist()) for x in found], pa.string())
+            yield pa.StructArray.from_arrays([_lists(found), decoded], names=["ids", "text"])
+
+    return docs.withColumn(ids, both(F.col("text"))).withColumns({ids: F.col(ids)["ids"], text: F.col(ids)["text"]})
 
 
 def piece_digests(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -176,7 +176,8 @@ def _tokens_of(docs: DataFrame, wanted: DataFrame, n: int) -> DataFrame:
             rows = [{"digest": digest(t), "tokens": t.view(np.int64)} if a and (t := next(found)) is not None else None for a in asked]
             yield pa.array(rows, kind)
 
-    found = docs.where("doc_id is not null").select(tokens("doc_id", "text").alias("t")).where("t is not null").select("t.*")
+    once = tokens.asNondeterministic()  # else Spark calls it for the filter and again for the rows
+    found = docs.where("doc_id is not null").select(once("doc_id", "text").alias("t")).where("t is not null").select("t.*")
     return found.join(wanted.select("digest").distinct(), "digest").dropDuplicates(["digest"])
 
 
