@@ -61,6 +61,11 @@ def test_groups_equal_all_pairs(spark, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
 
 
+def test_groups_of_parts_that_many_sets_share(spark, monkeypatch):
+    monkeypatch.setattr(shingle_groups, "FEW_SETS", 3)
+    test_groups_equal_all_pairs(spark, 5, 80)
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     docs = spark.createDataFrame([(None, "a b c d"), (3, "a b c d"), (3, "a b c d"), (2, "A b c  d"), (9, "other words")], "doc_id long, text string")
     rows = sorted((r.doc_id or -1, r.component_id) for r in shingle_groups.group_documents(docs, 3, 90).collect())
@@ -89,6 +94,38 @@ def test_linked_sets_share_a_part():
                     assert len(np.intersect1d(shingle_groups.part_signatures(a, percent), shingle_groups.part_signatures(np.sort(b), percent)))
 
 
+def test_outlines_differ_in_no_more_than_sets():
+    rng = np.random.default_rng(2)
+    for size in (1, 60, 64, 65, 500, 3_000):
+        a, b = (np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64)) for _ in range(2))
+        b = np.union1d(a[size // 5 :], b[: size // 5])
+        apart = np.bitwise_count(shingle_groups.outline(a) ^ shingle_groups.outline(b)).sum()
+        assert apart <= len(np.setxor1d(a, b)) and (size < 60 or apart > size // 5)
+
+
+def test_pairs_with_outlines_too_far_apart_go(spark):
+    """Sizes are on both sides of 512, from where on outlines are twice as long."""
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 63, 560, dtype=np.uint64)
+    sets = [base, base[:460], base[:440], np.concatenate([base[:280], rng.integers(0, 1 << 63, 230, dtype=np.uint64)])]
+    rows = [(i, len(t), shingle_groups.outline(t).view(np.int64).tolist()) for i, t in enumerate(sets)]
+    described = spark.createDataFrame(rows, "digest long, n_shingles long, outline array<long>")
+    pairs = spark.createDataFrame([(a, b) for a in range(4) for b in range(a + 1, 4)], "a long, b long")
+    assert {tuple(r) for r in shingle_groups._may_link(pairs, described, 80).collect()} == {(0, 1), (1, 2)}
+
+
+def test_tokens_are_stored_only_of_sets_that_may_link(spark, monkeypatch):
+    """Texts made up for the test: all share a passage, which is half of each, and only two are near copies."""
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [f"{passage} " + " ".join(f"t{n}x{i}" for i in range(30)) for n in range(10)]
+    docs = spark.createDataFrame(list(enumerate([*texts, f"{texts[4]} more"])), "doc_id long, text string")
+    stored, link_sets = [], shingle_groups.link_sets
+    monkeypatch.setattr(shingle_groups, "link_sets", lambda sets, *rest: stored.append(sets.count()) or link_sets(sets, *rest))
+    groups = {r.doc_id: r.component_id for r in shingle_groups.group_documents(docs, 5, 80).collect()}
+    assert stored == [2]
+    assert groups == {**{i: i for i in range(10)}, 10: 4}
+
+
 def test_keys_of_repeated_parts(spark):
     """Of parts packed by several tasks, those that two sets have are found."""
     rng = np.random.default_rng(1)

@@ -7,7 +7,8 @@ through a matrix of tokens by groups instead of comparing documents in pairs:
 1. Equal sets are one set from here on.
 2. Each set is cut by hash value into a few more parts than two linked sets can
    differ in, so linked sets have at least one part in common. Sets that share
-   no part with another are done.
+   no part with another are done. Where few sets share a part, short outlines of
+   them show which pairs differ in too much, and only the other pairs go on.
 3. Sets that share parts are gathered around a leader, the one that shares
    most. Those that link with their leader form its group, the others the
    leader's rest.
@@ -28,7 +29,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from waitlens.llm.components import components
@@ -88,21 +89,38 @@ def part_signatures(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(found))
 
 
+def outline(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of tokens falls on each place, in about as many places as there are tokens.
+
+    A token that only one of two sets has changes one place, so sets differ in
+    at least as many tokens as their outlines do in places.
+    """
+    places = 1 << max(6, (len(tokens) - 1).bit_length())
+    odd = np.bincount((tokens & np.uint64(places - 1)).view(np.int64), minlength=places) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.uint64)
+
+
+def _lists(rows: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of uint64 as a column of lists of longs."""
+    ends = np.cumsum([0] + [len(r) for r in rows], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(np.concatenate(rows).view(np.int64) if rows else np.zeros(0, np.int64)))
+
+
 def _describe(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Of each document: the size of its set, a digest that equal sets share, and its parts."""
-    kind = pa.struct([("n_shingles", pa.int64()), ("digest", pa.int64()), ("parts", pa.list_(pa.int64()))])
+    """Of each document: the size of its set, a digest that equal sets share, its outline and its parts."""
+    longs = pa.list_(pa.int64())
+    kind = pa.struct([("n_shingles", pa.int64()), ("digest", pa.int64()), ("outline", longs), ("parts", longs)])
 
-    @F.arrow_udf("struct<n_shingles: long, digest: long, parts: array<long>>")
+    @F.arrow_udf("struct<n_shingles: long, digest: long, outline: array<long>, parts: array<long>>")
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            sizes, digests, parts = [], [], []
+            sizes, digests, outlines, parts = [], [], [], []
             for tokens in shingle_sets(batch.to_pylist(), n):
                 sizes.append(len(tokens))
                 digests.append(digest(tokens))
+                outlines.append(outline(tokens))
                 parts.append(part_signatures(tokens, percent))
-            ends = np.cumsum([0] + [len(p) for p in parts], dtype=np.int32)
-            values = np.concatenate(parts).view(np.int64) if parts else np.zeros(0, np.int64)
-            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(values))]
+            columns = [pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()), _lists(outlines), _lists(parts)]
             yield pa.StructArray.from_arrays(columns, fields=list(kind))
 
     return docs.select("doc_id", described(F.col("text")).alias("d")).select("doc_id", "d.*")
@@ -188,8 +206,32 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
 
 
-def _members(described: DataFrame, n: int, work: str) -> DataFrame:
-    """``part`` and ``digest`` for each part that different sets have in common, of ``n`` described documents."""
+#: Up to so many sets with a part in common are compared in pairs by their outlines.
+FEW_SETS = 64
+
+
+def _may_link(pairs: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) of digests without those that by size or outline cannot be similar enough."""
+    sets = described.select("digest", "n_shingles", "outline").dropDuplicates(["digest"])
+    left, right = sets.toDF("a", "p", "x"), sets.toDF("b", "q", "y")
+    places, most = F.least(F.size("x"), F.size("y")), F.greatest(F.size("x"), F.size("y"))
+
+    def folded(name: str) -> Column:
+        """An outline of twice as many places, laid in two."""
+        upper = F.slice(name, places + 1, places)
+        return F.zip_with(F.slice(name, F.lit(1), places), upper, lambda a, b: a.bitwiseXOR(F.coalesce(b, F.lit(0))))
+
+    apart = F.aggregate(F.zip_with(folded("x"), folded("y"), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, one: n + one)
+    alike = 100 * F.least("p", "q") >= percent * F.greatest("p", "q")
+    close = (100 + percent) * apart <= (100 - percent) * (F.col("p") + F.col("q"))
+    return pairs.join(left, "a").join(right, "b").where(alike & ((most > 2 * places) | close)).select("a", "b")
+
+
+def _members(described: DataFrame, n: int, percent: int, work: str) -> DataFrame:
+    """``part`` and ``digest`` for each part that different sets have in common, of ``n`` described documents.
+
+    Of the parts that few sets share, each pair that may link gets one of its own instead.
+    """
     range_bits = max(4, (n >> 10).bit_length())
     may_be = membership(store(_repeated_keys(described, range_bits), f"{work}/repeated"), "key")
 
@@ -201,8 +243,12 @@ def _members(described: DataFrame, n: int, work: str) -> DataFrame:
         return pa.ListArray.from_arrays(upto[ends].astype(np.int32), pa.array(values[: ends[-1]][held]))
 
     found = store(described.select("digest", F.explode(shared(F.col("parts"))).alias("part")).distinct(), f"{work}/found")
-    common = found.groupBy("part").agg(F.min("digest").alias("low"), F.max("digest").alias("high")).where("low != high").select("part")
-    return found.join(common, "part")
+    common = found.groupBy("part").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    members = store(found.join(common, "part"), f"{work}/common")
+    few = members.where(F.col("sets") <= FEW_SETS).groupBy("part").agg(F.sort_array(F.collect_list("digest")).alias("of")).select("of").distinct()
+    pairs = few.select("of", F.explode("of").alias("a")).select("a", F.explode("of").alias("b")).where("a < b").distinct()
+    pairs = _may_link(pairs, described, percent).select(F.xxhash64("a", "b").alias("part"), F.explode(F.array("a", "b")).alias("digest"))
+    return members.where(F.col("sets") > FEW_SETS).select("part", "digest").union(pairs)
 
 
 def link_sets(sets: DataFrame, members: DataFrame, percent: int, work: str) -> DataFrame:
@@ -320,7 +366,7 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     with_parts = _describe(docs, words, percent).persist(StorageLevel.DISK_ONLY)
     described = store(with_parts.select("doc_id", "n_shingles", "digest"), f"{work}/described")
     some = described.where("doc_id is not null and n_shingles > 0")
-    members = store(_members(with_parts.where("doc_id is not null and n_shingles > 0"), some.count(), work), f"{work}/members")
+    members = store(_members(with_parts.where("doc_id is not null and n_shingles > 0"), some.count(), percent, work), f"{work}/members")
     with_parts.unpersist(blocking=True)
     first = some.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     wanted = first.join(members.select("digest").distinct(), "digest")
